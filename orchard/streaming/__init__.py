@@ -1,0 +1,2 @@
+"""Structured Streaming helpers: table-backed stream sources, exactly-once
+micro-batch runs, and versioned keyed result tables for upserts."""

@@ -3,6 +3,7 @@ stored tables for reference results."""
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -50,8 +51,10 @@ def duck(base):
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (Decimal, np.floating)):
