@@ -94,14 +94,14 @@ def moving_average(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.withColumn(out, F.avg(F.col(value).cast("double")).over(w))
 
 
-def dense_ids(df: DataFrame, col: str, out: str = "sid") -> DataFrame:
-    """Number the rows of `df` 1..n in ascending order of `col` (unique in
-    `df`), without funnelling all rows through one task: range-partition and
-    sort, number rows within each partition, and offset every partition by
-    the sizes of those before it (one small row per partition)."""
-    ordered = df.repartitionByRange(col).sortWithinPartitions(col)
+def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_no") -> DataFrame:
+    """Number all rows 1..n by a total `order` without funnelling them
+    through one task: range-partition and sort by the order, number rows
+    within each partition, and offset each partition by the sizes of those
+    before it (one small row per partition)."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     with_pid = ordered.withColumn("_pid", F.spark_partition_id())
-    w_local = Window.partitionBy("_pid").orderBy(col)
+    w_local = Window.partitionBy("_pid").orderBy(*order)
     local = with_pid.withColumn("_local", F.row_number().over(w_local))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,3 +109,8 @@ def dense_ids(df: DataFrame, col: str, out: str = "sid") -> DataFrame:
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(out, F.col("_off") + F.col("_local"))
             .drop("_pid", "_local", "_off"))
+
+
+def dense_ids(df: DataFrame, col: str, out: str = "sid") -> DataFrame:
+    """Consecutive ids 1..n in ascending order of `col`, unique in `df`."""
+    return global_row_number(df, [F.col(col).asc()], out)
