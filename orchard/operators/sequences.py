@@ -114,3 +114,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_no
 def dense_ids(df: DataFrame, col: str, out: str = "sid") -> DataFrame:
     """Consecutive ids 1..n in ascending order of `col`, unique in `df`."""
     return global_row_number(df, [F.col(col).asc()], out)
+
+
+def sessionize(df: DataFrame, key: str, ts: str, gap, out: str = "session_no") -> DataFrame:
+    """Number each key's sessions: ordered by `ts`, a new session starts at
+    the first row and wherever the step from the previous row is at least
+    `gap` (same units as `ts`)."""
+    w = Window.partitionBy(key).orderBy(ts)
+    prev = F.lag(ts).over(w)
+    start = F.when(prev.isNull() | ((F.col(ts) - prev) >= gap), 1).otherwise(0)
+    return (df.withColumn("_start", start)
+            .withColumn(out, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .drop("_start"))

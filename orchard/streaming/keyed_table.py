@@ -67,6 +67,14 @@ class KeyedTable:
             merged = kept.unionByName(batch)
         merged.write.mode("overwrite").parquet(self._version_path(batch_id))
 
+    def combine(self, batch: DataFrame, batch_id: int, aggregates: Sequence) -> None:
+        """Merge the batch into the stored rows with associative aggregates
+        (sum, min, max of structs...) grouped by the keys."""
+        previous = self.read(before=batch_id)
+        merged = batch if previous is None else previous.unionByName(batch)
+        merged.groupBy(*self.keys).agg(*aggregates).write.mode("overwrite").parquet(
+            self._version_path(batch_id))
+
     def accumulate(self, batch: DataFrame, batch_id: int, measures: Sequence[str]) -> None:
         """Add the batch's measures to the stored totals of the same keys."""
         previous = self.read(before=batch_id)
