@@ -8,12 +8,15 @@ Quantiles, interquartile fences and Kolmogorov–Smirnov statistics are then
 plain filters and aggregates over the ranked rows.
 """
 
-from __future__ import annotations
-
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 
 def exact_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -58,19 +61,24 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
     return picked.groupBy(*group).pivot("q", list(probs)).agg(F.first("qv"))
 
 
-def normal_cdf(x, mean, sd):
-    """Standard normal distribution function through the error function,
-    evaluated in Arrow batches (Spark has no built-in erf)."""
-    import math
+def _normal_cdf_batch(z: pd.Series) -> pd.Series:
+    erf = np.frompyfunc(math.erf, 1, 1)
+    return pd.Series(0.5 * (1.0 + erf(z.to_numpy(dtype="float64") / math.sqrt(2.0)).astype("float64")))
 
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
 
-    erf = np.frompyfunc(math.erf, 1, 1)
+def normal_cdf(x, mean, sd):
+    """Normal distribution function through the error function, evaluated
+    in Arrow batches (Spark has no built-in erf)."""
+    return pandas_udf(_normal_cdf_batch, "double")((x - mean) / sd)
 
-    @pandas_udf("double")
-    def _cdf(z: pd.Series) -> pd.Series:
-        return pd.Series(0.5 * (1.0 + erf(z.to_numpy() / math.sqrt(2.0)).astype("float64")))
 
-    return _cdf((x - mean) / sd)
+def ks_p_value(stat, n):
+    """Asymptotic Kolmogorov p-value of a one-sample statistic, with
+    Stephens' small-sample correction of the scaling."""
+    root_n = F.sqrt(n.cast("double"))
+    lam = (root_n + 0.12 + F.lit(0.11) / root_n) * stat
+    terms = [((-1) ** (k - 1)) * F.exp(F.lit(-2.0 * k * k) * lam * lam) for k in range(1, 101)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), total * 2))
