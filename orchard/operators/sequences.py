@@ -126,3 +126,17 @@ def sessionize(df: DataFrame, key: str, ts: str, gap, out: str = "session_no") -
     return (df.withColumn("_start", start)
             .withColumn(out, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
             .drop("_start"))
+
+
+def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                       out: str = "rank") -> DataFrame:
+    """Full 1..n numbering inside each group by a total `order`, without
+    sorting any group in a single task: one global range-partitioned
+    numbering, minus the sizes of the groups ordered before each group."""
+    group = list(group)
+    numbered = global_row_number(df, [*[F.col(g).asc() for g in group], *order], "_pos")
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    return (numbered.join(offsets, group)
+            .withColumn(out, F.col("_pos") - F.col("_off")).drop("_pos", "_off"))
