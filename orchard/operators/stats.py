@@ -61,15 +61,15 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
     return picked.groupBy(*group).pivot("q", list(probs)).agg(F.first("qv"))
 
 
-def _normal_cdf_batch(z: pd.Series) -> pd.Series:
-    erf = np.frompyfunc(math.erf, 1, 1)
-    return pd.Series(0.5 * (1.0 + erf(z.to_numpy(dtype="float64") / math.sqrt(2.0)).astype("float64")))
-
-
 def normal_cdf(x, mean, sd):
     """Normal distribution function through the error function, evaluated
     in Arrow batches (Spark has no built-in erf)."""
-    return pandas_udf(_normal_cdf_batch, "double")((x - mean) / sd)
+    # Defined here so it travels to the Python workers by value.
+    def cdf_batch(z: pd.Series) -> pd.Series:
+        erf = np.frompyfunc(math.erf, 1, 1)
+        return pd.Series(0.5 * (1.0 + erf(z.to_numpy(dtype="float64") / math.sqrt(2.0)).astype("float64")))
+
+    return pandas_udf(cdf_batch, "double")((x - mean) / sd)
 
 
 def ks_p_value(stat, n):
