@@ -69,24 +69,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int,
     return best.withColumn(rank_col, F.row_number().over(w))
 
 
-def consecutive_runs(df: DataFrame, key: str, ts: str, step_seconds: int = 60) -> DataFrame:
-    """Runs of distinct times exactly `step_seconds` apart per key.
-
-    A run id is the running count of breaks; run membership then aggregates
-    with an ordinary group-by. Returns key, run_first, run_last, readings.
-    """
-    times = df.select(key, ts).where(F.col(ts).isNotNull()).distinct()
-    w = Window.partitionBy(key).orderBy(ts)
-    prev = F.lag(ts).over(w)
-    brk = F.when(prev.isNull() | ((F.unix_seconds(F.col(ts)) - F.unix_seconds(prev)) != step_seconds), 1).otherwise(0)
-    flagged = times.withColumn("_break", brk)
-    flagged = flagged.withColumn("_run", F.sum("_break").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (flagged.groupBy(key, "_run")
-            .agg(F.min(ts).alias("run_first"), F.max(ts).alias("run_last"),
-                 F.count(F.lit(1)).alias("readings"))
-            .drop("_run"))
-
-
 def moving_average(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    value: str, n: int, out: str = "ma") -> DataFrame:
     """Mean of `value` over the current row and up to n - 1 rows before it."""
@@ -116,18 +98,6 @@ def dense_ids(df: DataFrame, col: str, out: str = "sid") -> DataFrame:
     return global_row_number(df, [F.col(col).asc()], out)
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap, out: str = "session_no") -> DataFrame:
-    """Number each key's sessions: ordered by `ts`, a new session starts at
-    the first row and wherever the step from the previous row is at least
-    `gap` (same units as `ts`)."""
-    w = Window.partitionBy(key).orderBy(ts)
-    prev = F.lag(ts).over(w)
-    start = F.when(prev.isNull() | ((F.col(ts) - prev) >= gap), 1).otherwise(0)
-    return (df.withColumn("_start", start)
-            .withColumn(out, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .drop("_start"))
-
-
 def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                        out: str = "rank") -> DataFrame:
     """Full 1..n numbering inside each group by a total `order`, without
@@ -140,3 +110,107 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     offsets = sizes.select(*group, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     return (numbered.join(offsets, group)
             .withColumn(out, F.col("_pos") - F.col("_off")).drop("_pos", "_off"))
+
+
+# Sliced forms of per-key ordered windows. Each cuts a key's rows into
+# (key, slice) pieces, where the slice is a coarse sub-key that never
+# decreases along the order (the day or hour of a time column), runs the
+# window inside each piece, and repairs the piece edges from one small
+# summary row per piece. No task ever has to sort all rows of a hot key.
+
+def _slices(df: DataFrame, slice_col: Column) -> DataFrame:
+    return df.withColumn("_slice", slice_col)
+
+
+def prev_value(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
+               slice_col: Column, out: str = "prev_value") -> DataFrame:
+    """The `value` of the preceding row within each group (NULL for the
+    first row), ordered by `order`."""
+    group = list(group)
+    order_cols = [F.col(c) for c in order]
+    sliced = _slices(df, slice_col)
+    w = Window.partitionBy(*group, "_slice").orderBy(*order_cols)
+    local = (sliced.withColumn(out, F.lag(value).over(w))
+             .withColumn("_is_first", F.lag(F.lit(True)).over(w).isNull()))
+    tails = (sliced.groupBy(*group, "_slice")
+             .agg(F.max_by(value, F.struct(*order_cols)).alias("_tail")))
+    ws = Window.partitionBy(*group).orderBy("_slice")
+    tails = tails.select(*group, "_slice", F.lag("_tail").over(ws).alias("_prev_tail"))
+    return (local.join(tails, [*group, "_slice"], "left")
+            .withColumn(out, F.when(F.col("_is_first"), F.col("_prev_tail")).otherwise(F.col(out)))
+            .drop("_slice", "_is_first", "_prev_tail"))
+
+
+def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column,
+                slice_col: Column, out: str = "running_max") -> DataFrame:
+    """Maximum of `value` (NULLs ignored) over each row and all rows before
+    it in its group."""
+    group = list(group)
+    sliced = _slices(df, slice_col).withColumn("_v", value)
+    w = (Window.partitionBy(*group, "_slice").orderBy(*[F.col(c) for c in order])
+         .rowsBetween(Window.unboundedPreceding, 0))
+    local = sliced.withColumn("_local", F.max("_v").over(w))
+    per_slice = sliced.groupBy(*group, "_slice").agg(F.max("_v").alias("_m"))
+    ws = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = per_slice.select(*group, "_slice", F.max("_m").over(ws).alias("_before"))
+    return (local.join(per_slice, [*group, "_slice"], "left")
+            .withColumn(out, F.greatest("_local", "_before"))
+            .drop("_slice", "_v", "_local", "_before"))
+
+
+def moving_average_sliced(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
+                          n: int, slice_col: Column, out: str = "ma") -> DataFrame:
+    """Mean of `value` over each row and up to n - 1 rows before it in its
+    group. Each piece passes its last n - 1 values (a bounded array) to the
+    pieces after it."""
+    group = list(group)
+    order_cols = [F.col(c) for c in order]
+    sliced = _slices(df, slice_col)
+    w = Window.partitionBy(*group, "_slice").orderBy(*order_cols)
+    local = (sliced.withColumn("_pos", F.row_number().over(w))
+             .withColumn("_sum", F.sum(F.col(value).cast("double")).over(w.rowsBetween(1 - n, 0)))
+             .withColumn("_cnt", F.count(F.lit(1)).over(w.rowsBetween(1 - n, 0))))
+    w_desc = Window.partitionBy(*group, "_slice").orderBy(*[c.desc() for c in order_cols])
+    tails = (sliced.withColumn("_back", F.row_number().over(w_desc)).where(F.col("_back") < n)
+             .groupBy(*group, "_slice")
+             .agg(F.reverse(F.transform(F.sort_array(F.collect_list(F.struct("_back", F.col(value).cast("double")
+                                                                             .alias("v")))),
+                                        lambda x: x["v"])).alias("_tail")))
+    ws = Window.partitionBy(*group).orderBy("_slice").rowsBetween(1 - n, -1)
+    carry = tails.select(*group, "_slice", F.flatten(F.collect_list("_tail").over(ws)).alias("_carry"))
+    joined = local.join(carry, [*group, "_slice"], "left")
+    need = F.greatest(F.lit(0), F.lit(n) - F.col("_pos"))
+    extra = F.when(need > 0, F.slice(F.coalesce("_carry", F.array().cast("array<double>")),
+                                     -F.least(need, F.greatest(F.lit(1), F.size(F.coalesce(
+                                         "_carry", F.array().cast("array<double>"))))),
+                                     F.least(need, F.size(F.coalesce("_carry", F.array().cast("array<double>"))))))
+    extra = F.coalesce(F.when(F.size(F.coalesce("_carry", F.array().cast("array<double>"))) > 0, extra),
+                       F.array().cast("array<double>"))
+    extra_sum = F.aggregate(extra, F.lit(0.0), lambda a, x: a + x)
+    return (joined.withColumn(out, (F.col("_sum") + extra_sum) / (F.col("_cnt") + F.size(extra)))
+            .drop("_slice", "_pos", "_sum", "_cnt", "_carry"))
+
+
+def consecutive_runs(df: DataFrame, key: str, ts: str, step_seconds: int = 60,
+                     slice_col: Column | None = None) -> DataFrame:
+    """Runs of distinct times exactly `step_seconds` apart per key: key,
+    run_first, run_last, readings. A time opens a run unless it follows the
+    previous one by exactly one step; it belongs to the latest opening at or
+    before it. Sliced by day unless another slice is given."""
+    times = df.select(key, ts).where(F.col(ts).isNotNull()).distinct()
+    slice_col = slice_col if slice_col is not None else F.to_date(ts)
+    with_prev = prev_value(times, [key], [ts], ts, slice_col, out="_prev")
+    opens = F.when(F.col("_prev").isNull()
+                   | (F.unix_seconds(F.col(ts)) - F.unix_seconds("_prev") != step_seconds), F.col(ts))
+    return (running_max(with_prev, [key], [ts], opens, slice_col, out="run_first")
+            .groupBy(key, "run_first")
+            .agg(F.max(ts).alias("run_last"), F.count(F.lit(1)).alias("readings")))
+
+
+def sessions(df: DataFrame, key: str, ts: str, gap, slice_col: Column, out: str = "session_start") -> DataFrame:
+    """Tag each row with the start of its session: ordered by `ts` per key,
+    a row opens a session when the step from the previous row is at least
+    `gap` (same units as `ts`)."""
+    with_prev = prev_value(df, [key], [ts], ts, slice_col, out="_prev")
+    opens = F.when(F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") >= gap), F.col(ts))
+    return running_max(with_prev, [key], [ts], opens, slice_col, out=out).drop("_prev")

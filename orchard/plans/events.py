@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators.sequences import sessionize, top_k
+from orchard.operators.sequences import sessions, top_k
 from orchard.session import run_folder
 from orchard.sources.serving import to_documents
 from orchard.sources.tables import read_table
@@ -274,7 +274,11 @@ def event_sessions(spark: SparkSession, base: str, gap_ms: int = 10000, delay: s
               .select("user_id", "crt_dtm"))
     run_available(events, f"{folder}/checkpoint", "append", sink_path=f"{folder}/events")
     landed = spark.read.schema("user_id string, crt_dtm bigint").parquet(f"{folder}/events")
-    numbered = sessionize(landed, "user_id", "crt_dtm", gap_ms)
+    # Sliced by hour, so one very active user is not sorted by a single task:
+    # an event opens a session when the gap to the previous one reaches
+    # gap_ms, and each event belongs to the latest opening at or before it.
+    numbered = sessions(landed, "user_id", "crt_dtm", gap_ms, F.floor(F.col("crt_dtm") / 3600000),
+                        out="session_no")
     return (numbered.groupBy("user_id", "session_no")
             .agg(F.min("crt_dtm").alias("first"), F.max("crt_dtm").alias("last"),
                  F.count(F.lit(1)).alias("events"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators.sequences import consecutive_runs, moving_average
+from orchard.operators.sequences import consecutive_runs, moving_average_sliced
 from orchard.operators.stats import exact_quantiles, exact_ranks, ks_p_value, normal_cdf
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
@@ -97,7 +97,8 @@ SENSOR_DAILY_STATS_SQL = "SELECT resid, CAST(strptime(date, '%-m/%-d/%y') AS DAT
 def sensor_consecutive_runs(spark: SparkSession, base: str) -> DataFrame:
     """Each device's runs of readings exactly one minute apart."""
     times = _readings(spark, base).select("resid", reading_time().alias("t"))
-    runs = consecutive_runs(times, "resid", "t", 60)
+    # Sliced by day, so one chatty device is never sorted by a single task.
+    runs = consecutive_runs(times, "resid", "t", 60, F.to_date("t"))
     start = F.col("run_first") - F.expr("INTERVAL 60 SECONDS")
     return runs.select("resid", start.alias("run_start"), F.col("run_last").alias("run_end"), "readings",
                        ((F.unix_seconds("run_last") - F.unix_seconds(start)) / 60).cast("bigint")
@@ -118,8 +119,8 @@ def sensor_moving_average(spark: SparkSession, base: str, n: int = 5) -> DataFra
     """Mean psi over each device's current and n - 1 previous readings."""
     readings = (_readings(spark, base).distinct().where(F.col("psi").isNotNull())
                 .select("resid", reading_time().alias("reading_time"), "psi"))
-    return moving_average(readings, ["resid"], ["reading_time", "psi"], "psi", n).select(
-        "resid", "reading_time", "psi", "ma")
+    return moving_average_sliced(readings, ["resid"], ["reading_time", "psi"], "psi", n,
+                                 F.to_date("reading_time")).select("resid", "reading_time", "psi", "ma")
 
 
 SENSOR_MOVING_AVERAGE_SQL = """

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import id_list, ratio_half_up
-from orchard.operators.sequences import dense_ids, next_value, top_k, top_k_per_group
+from orchard.operators.sequences import (dense_ids, next_value, prev_value, rank_within_groups, top_k,
+                                         top_k_per_group)
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
 
@@ -347,17 +348,23 @@ def user_visit_intervals(spark: SparkSession, base: str) -> DataFrame:
     visits = (_actions(spark, base)
               .groupBy("user_id", "session_id")
               .agg(F.min(_action_ts()).alias("t_in"), F.max(_action_ts()).alias("t_out")))
-    w = Window.partitionBy("user_id").orderBy("t_in", "session_id")
+    # A crawler may own a large share of all visits: the previous visit is
+    # found per (user, day) slice, and numbering uses one range-sorted pass.
+    with_prev = prev_value(visits, ["user_id"], ["t_in", "session_id"], "t_in",
+                           slice_col=F.to_date("t_in"), out="prev_in")
+    numbered = rank_within_groups(with_prev, ["user_id"], [F.col("t_in").asc(), F.col("session_id").asc()],
+                                  "visit_no")
+    counts = visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
     secs_in = F.unix_seconds("t_in")
-    gap = secs_in - F.unix_seconds(F.lag("t_in").over(w))
+    gap = secs_in - F.unix_seconds("prev_in")
     since_midnight = secs_in - F.unix_seconds(F.date_trunc("day", "t_in"))
-    return visits.select(
+    return numbered.join(counts, "user_id").select(
         "user_id", "session_id",
-        F.row_number().over(w).cast("int").alias("visit_no"),
+        F.col("visit_no").cast("int").alias("visit_no"),
         F.coalesce(F.floor((gap * 2 + 86400) / (2 * 86400)), F.lit(0)).cast("bigint").alias("gap_days"),
         F.floor((F.unix_seconds("t_out") - secs_in) / 3600).cast("bigint").alias("stay_hours"),
         F.pmod(F.floor((since_midnight * 2 + 3600) / 7200), F.lit(24)).cast("int").alias("in_hour"),
-        F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("visits"))
+        "visits")
 
 
 USER_VISIT_INTERVALS_SQL = """
