@@ -156,3 +156,37 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, max_round
     return (vertices.select("id").join(best, "id", "left")
             .select("id", F.coalesce("dist", F.lit(float("inf"))).alias("distance"),
                     F.col("hops").cast("int").alias("hops")))
+
+
+def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges with both endpoints' attributes as `src_attr` and `dst_attr`
+    structs (vertices carry `id` plus any attribute columns)."""
+    attrs = [c for c in vertices.columns if c != "id"]
+    v = vertices.select("id", F.struct(*attrs).alias("attr"))
+    return (edges.join(v.select(F.col("id").alias("src"), F.col("attr").alias("src_attr")), "src")
+            .join(v.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr")), "dst"))
+
+
+def subgraph(vertices: DataFrame, edges: DataFrame, vertex_cond=None, edge_cond=None,
+             mask: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Vertices passing `vertex_cond`, and the edges passing `edge_cond`
+    whose both endpoints survive; with `mask`, only edges also present in
+    the mask graph's (src, dst)."""
+    kept = vertices.where(vertex_cond) if vertex_cond is not None else vertices
+    e = edges.where(edge_cond) if edge_cond is not None else edges
+    ids = kept.select("id")
+    e = (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    if mask is not None:
+        e = e.join(mask.select("src", "dst").distinct(), ["src", "dst"], "left_semi")
+    return kept, e
+
+
+def aggregate_neighbors(vertices: DataFrame, edges: DataFrame, message, to: str = "dst",
+                        agg=F.sum, out: str = "msg") -> DataFrame:
+    """Send `message` (a column over the triplet: src_attr, dst_attr, edge
+    columns; NULL sends nothing) along every edge to `to` and reduce the
+    messages per receiving vertex with `agg`."""
+    t = triplets(vertices, edges)
+    sent = t.select(F.col(to).alias("id"), message.alias("_m")).where(F.col("_m").isNotNull())
+    return sent.groupBy("id").agg(agg("_m").alias(out))

@@ -31,7 +31,7 @@ def load_as_view(spark: SparkSession, fmt: str, path: str, name: str,
     if spark.catalog.tableExists(name):
         raise ValueError(f"view or table {name!r} already exists")
     fmt, extra = _FORMATS.get(fmt, (fmt, {}))
-    spark.read.format(fmt).options(**extra, **(options or {})).load(path).createTempView(name)
+    spark.read.format(fmt).options(**{**extra, **(options or {})}).load(path).createTempView(name)
     return name
 
 
@@ -51,7 +51,7 @@ def write_files(df: DataFrame, fmt: str, path: str, mode: str = "overwrite",
                 header: bool = True, compression: str | None = None) -> None:
     """Export as csv, tsv (tab separated), json, parquet or orc."""
     fmt, extra = _FORMATS.get(fmt, (fmt, {}))
-    writer = df.write.mode(mode).format(fmt).options(**extra)
+    writer = df.write.mode(mode).format(fmt).options(**dict(extra))
     if fmt == "csv":
         writer = writer.option("header", header)
     if compression:
