@@ -63,15 +63,27 @@ def compile_grok(pattern: str, extra: dict[str, str] | None = None,
     return "".join(out), fields
 
 
+_SEP = "\u0001"
+
+
 def grok_extract(df: DataFrame, col: str, pattern: str, extra: dict[str, str] | None = None,
                  keep: bool = False) -> DataFrame:
     """One string column per named field. The match is unanchored (leftmost,
     greedy); a row that does not match gets NULL in every field, and so does
-    a field whose group took no part in the match."""
+    a field whose group took no part in the match.
+
+    The expression runs once per row: a lazy prefix finds the leftmost
+    match, one regexp_replace rewrites the row into its captures joined by a
+    control character, and a split yields the fields."""
     regex, fields = compile_grok(pattern, extra)
-    hit = F.coalesce(F.col(col).rlike(regex), F.lit(False))
+    anchored = f"(?s)^.*?(?:{regex}).*$"
+    rewritten = F.regexp_replace(F.col(col), anchored, _SEP.join(f"${i}" for i in range(1, len(fields) + 1)))
+    parts = F.split(rewritten, _SEP, -1)
+    hit = (F.size(parts) == len(fields)) & ~F.col(col).contains(_SEP)
+    if len(fields) == 1:
+        hit = F.col(col).rlike(regex)
     cols = []
-    for i, name in enumerate(fields, start=1):
-        text = F.regexp_extract(F.col(col), regex, i)
-        cols.append(F.when(hit & (text != ""), text).alias(name))
+    for i, name in enumerate(fields):
+        text = F.get(parts, i)
+        cols.append(F.when(F.coalesce(hit, F.lit(False)) & (text != ""), text).alias(name))
     return df.select(*(df.columns if keep else []), *cols)

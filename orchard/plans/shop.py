@@ -96,16 +96,16 @@ def _cohort(spark: SparkSession, base: str, start_date=None, end_date=None,
             start_age=None, end_age=None) -> DataFrame:
     actions = _actions(spark, base)
     users = read_table(spark, base, "shop_users").select("user_id", "age")
-    cohort = actions.join(users, "user_id")
-    if start_date is not None:
-        cohort = cohort.where(F.col("date") >= F.lit(start_date))
-    if end_date is not None:
-        cohort = cohort.where(F.col("date") <= F.lit(end_date))
     if start_age is not None:
-        cohort = cohort.where(F.col("age") >= F.lit(start_age))
+        users = users.where(F.col("age") >= F.lit(start_age))
     if end_age is not None:
-        cohort = cohort.where(F.col("age") <= F.lit(end_age))
-    return cohort
+        users = users.where(F.col("age") <= F.lit(end_age))
+    if start_date is not None:
+        actions = actions.where(F.col("date") >= F.lit(start_date))
+    if end_date is not None:
+        actions = actions.where(F.col("date") <= F.lit(end_date))
+    # A semi-join: only qualifying user ids travel, and no user column is kept.
+    return actions.join(users.select("user_id"), "user_id", "left_semi")
 
 
 def category_counts(cohort: DataFrame) -> DataFrame:

@@ -31,18 +31,27 @@ PARSED_SCHEMA = ("ip string, ts timestamp, day string, method string, path strin
                  "bytes bigint, referrer string, content_type string, content_id bigint")
 
 
+_SEP = "\u0001"
+_GROUPS = 15
+
+
 def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse log lines; adds `valid`, `reason` and the typed fields.
 
-    ts is the written time converted with its offset to UTC; day is
-    'yyyyMMdd' of the written local time.
+    The line pattern runs once per line: a single regexp_replace rewrites a
+    matching line into its 15 groups joined by a control character, and a
+    split turns that into fields (a line that does not match comes back
+    whole, as one field). ts is the written time converted with its offset
+    to UTC; day is 'yyyyMMdd' of the written local time.
     """
     line = F.col(line_col)
+    rewritten = F.regexp_replace(line, LINE_PATTERN, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1)))
+    staged = lines.select(line.alias("line"), F.split(rewritten, _SEP, -1).alias("_f"))
+    matched = (F.size("_f") == _GROUPS) & ~F.col("line").contains(_SEP)
 
     def g(i: int):
-        return F.regexp_extract(line, LINE_PATTERN, i)
+        return F.get(F.col("_f"), i - 1)
 
-    matched = line.rlike(LINE_PATTERN)
     date_text = F.concat_ws("/", g(4), g(5), g(6))
     ts = F.try_to_timestamp(F.concat(date_text, F.lit(":"), g(7), F.lit(" "), g(8)),
                             F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
@@ -50,17 +59,21 @@ def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     path = g(10)
     ctype = F.regexp_extract(path, CONTENT_PATH, 1)
     valid = matched & ts.isNotNull() & local_day.isNotNull()
-    reason = (F.when(line.isNull() | (F.trim(line) == ""), "empty")
+    reason = (F.when(F.col("line").isNull() | (F.trim("line") == ""), "empty")
               .when(~matched, "unparsable")
               .when(ts.isNull() | local_day.isNull(), "bad_time"))
-    return lines.select(
-        line.alias("line"), F.coalesce(valid, F.lit(False)).alias("valid"), reason.alias("reason"),
-        g(1).alias("ip"), ts.alias("ts"), F.date_format(local_day, "yyyyMMdd").alias("day"),
-        g(9).alias("method"), path.alias("path"), g(12).try_cast("int").alias("status"),
-        F.when(g(13) != "-", g(13).try_cast("bigint")).alias("bytes"),
-        F.when((g(14) != "") & (g(14) != "-"), g(14)).alias("referrer"),
-        F.when(ctype != "", ctype).alias("content_type"),
-        F.when(ctype != "", F.regexp_extract(path, CONTENT_PATH, 2).try_cast("bigint")).alias("content_id"))
+    parsed = staged.select(
+        "line", F.coalesce(valid, F.lit(False)).alias("valid"), reason.alias("reason"),
+        F.when(matched, g(1)).alias("ip"), F.when(matched, ts).alias("ts"),
+        F.when(matched, F.date_format(local_day, "yyyyMMdd")).alias("day"),
+        F.when(matched, g(9)).alias("method"), F.when(matched, path).alias("path"),
+        F.when(matched, g(12).try_cast("int")).alias("status"),
+        F.when(matched & (g(13) != "-"), g(13).try_cast("bigint")).alias("bytes"),
+        F.when(matched & (g(14) != "") & (g(14) != "-"), g(14)).alias("referrer"),
+        F.when(matched & (ctype != ""), ctype).alias("content_type"),
+        F.when(matched & (ctype != ""), F.regexp_extract(path, CONTENT_PATH, 2).try_cast("bigint"))
+        .alias("content_id"))
+    return parsed
 
 
 def _ranges(spark: SparkSession, base: str) -> DataFrame:

@@ -59,12 +59,13 @@ def write_files(df: DataFrame, fmt: str, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str],
-                      codec: str = "zstd", mode: str = "overwrite") -> None:
-    """Directory-partitioned compressed Parquet. Rows are clustered by the
-    partition columns first so each task writes few files."""
-    (df.repartition(*by).write.mode(mode).partitionBy(*by)
-     .option("compression", codec).parquet(path))
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], codec: str = "zstd",
+                      mode: str = "overwrite", max_records_per_file: int = 5_000_000) -> None:
+    """Directory-partitioned compressed Parquet. Each task sorts its own rows
+    by the partition columns and writes one file per partition value it
+    holds, capped in size; no shuffle funnels a whole day into one task."""
+    (df.sortWithinPartitions(*by).write.mode(mode).partitionBy(*by)
+     .option("compression", codec).option("maxRecordsPerFile", max_records_per_file).parquet(path))
 
 
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:

@@ -49,3 +49,16 @@ def test_grok_view(spark, base, duck):
                            "httpversion", "response", "bytes"]
     total = duck.sql("SELECT count(*) FROM access_lines").fetchall()[0][0]
     assert spark.sql("SELECT count(*) FROM access_grok").first()[0] == total
+
+
+def test_grok_matches_python_search(spark, base, duck):
+    import re
+    from orchard.functions.grok import GROK_ACCESS_PATTERN
+    regex, fields = compile_grok(GROK_ACCESS_PATTERN)
+    lines = [r[0] for r in duck.sql("SELECT line FROM access_lines").fetchall()]
+    want = []
+    for line in lines:
+        m = re.search(regex, line, flags=re.ASCII) if line is not None else None
+        want.append(tuple((g if g else None) for g in m.groups()) if m else (None,) * len(fields))
+    got = [tuple(r) for r in weblogs.grok_load_view(spark, base).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
