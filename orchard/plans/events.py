@@ -48,9 +48,12 @@ def _data_array(v: Column) -> Column:
 def parse_messages(messages: DataFrame, allowed: Sequence[str] = ALLOWED_TOPICS) -> DataFrame:
     """Per message: `elements` (array<variant>, NULL if none) and `reason`,
     NULL when the message yields events."""
-    v = F.try_parse_json("value")
+    # Each message value is parsed once into a VARIANT column.
+    staged = messages.withColumn("_v", F.try_parse_json("value"))
+    v = F.col("_v")
     data = F.try_variant_get(v, "$.data", "variant")
-    arr = _data_array(v)
+    staged = staged.withColumn("_arr", _data_array(v))
+    arr = F.col("_arr")
     objects = F.filter(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     reason = (F.when(~F.col("topic").isin(*allowed), "topic_not_allowed")
               .when(F.col("value").isNull(), "null_value")
@@ -59,8 +62,9 @@ def parse_messages(messages: DataFrame, allowed: Sequence[str] = ALLOWED_TOPICS)
               .when(arr.isNull(), "data_not_array")
               .when(F.size(arr) == 0, "empty_data")
               .when(F.size(objects) == 0, "no_event_objects"))
-    return messages.withColumn("reason", reason).withColumn(
-        "elements", F.when(F.col("reason").isNull(), arr))
+    return (staged.withColumn("reason", reason)
+            .withColumn("elements", F.when(F.col("reason").isNull(), arr))
+            .drop("_v", "_arr"))
 
 
 def _text(el: Column, field: str) -> Column:
