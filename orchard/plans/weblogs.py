@@ -100,14 +100,25 @@ _CLEAN_COLS = ["ip", "ts", "day", "method", "path", "status", "bytes", "referrer
 
 def access_log_clean(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Typed, located log records written as zstd Parquet partitioned by
-    day; bad lines go to a rejects folder with their reason."""
+    day, and bad lines with their reason, in one pass over the input: both
+    land in the same write under kind=clean and kind=rejects."""
     output = output or run_folder(spark, "access_log_clean")
     parsed = parse_access_lines(read_table(spark, base, "access_lines"))
-    parsed.where(~F.col("valid")).select("line", "reason").write.mode("overwrite").parquet(f"{output}/rejects")
-    clean = locate(parsed.where("valid"), _ranges(spark, base)).select(*_CLEAN_COLS)
-    write_partitioned(clean, f"{output}/clean", ["day"])
-    schema = PARSED_SCHEMA + ", province string, city string, carrier string"
-    return spark.read.schema(schema).parquet(f"{output}/clean").select(*_CLEAN_COLS)
+    located = locate(parsed, _ranges(spark, base))
+    valid = F.col("valid")
+    both = located.select(
+        F.when(valid, "clean").otherwise("rejects").alias("kind"),
+        F.when(~valid, F.col("line")).alias("line"), "reason", *_CLEAN_COLS)
+    write_partitioned(both, output, ["kind", "day"])
+    schema = PARSED_SCHEMA + ", province string, city string, carrier string, line string, reason string, kind string"
+    return (spark.read.schema(schema).parquet(output).where(F.col("kind") == "clean")
+            .select(*_CLEAN_COLS))
+
+
+def access_log_rejects(spark: SparkSession, output: str) -> DataFrame:
+    """The rejected lines of a cleaning run, with their reason."""
+    return (spark.read.schema("line string, reason string, kind string").parquet(output)
+            .where(F.col("kind") == "rejects").select("line", "reason"))
 
 
 def _valid_sql(extra: str = "") -> str:

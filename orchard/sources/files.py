@@ -61,10 +61,12 @@ def write_files(df: DataFrame, fmt: str, path: str, mode: str = "overwrite",
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], codec: str = "zstd",
                       mode: str = "overwrite", max_records_per_file: int = 5_000_000) -> None:
-    """Directory-partitioned compressed Parquet. Each task sorts its own rows
-    by the partition columns and writes one file per partition value it
-    holds, capped in size; no shuffle funnels a whole day into one task."""
-    (df.sortWithinPartitions(*by).write.mode(mode).partitionBy(*by)
+    """Directory-partitioned compressed Parquet. A rebalance shuffle keeps
+    rows of one partition value together while adaptive execution splits a
+    value too large for one task and merges small ones, so a hot day is
+    written by several tasks and quiet days do not scatter into tiny files;
+    files are also capped in rows."""
+    (df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
      .option("compression", codec).option("maxRecordsPerFile", max_records_per_file).parquet(path))
 
 

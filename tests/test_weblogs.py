@@ -62,3 +62,12 @@ def test_grok_matches_python_search(spark, base, duck):
         want.append(tuple((g if g else None) for g in m.groups()) if m else (None,) * len(fields))
     got = [tuple(r) for r in weblogs.grok_load_view(spark, base).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_clean_run_keeps_rejects(spark, base, duck, tmp_path):
+    out = str(tmp_path / "clean")
+    clean = weblogs.access_log_clean(spark, base, output=out)
+    rejects = weblogs.access_log_rejects(spark, out)
+    total = duck.sql("SELECT count(*) FROM access_lines").fetchall()[0][0]
+    assert clean.count() + rejects.count() == total
+    assert rejects.where("reason IS NULL").count() == 0
