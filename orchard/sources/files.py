@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _FORMATS = {"tsv": ("csv", {"sep": "\t"}), "csv": ("csv", {"sep": ","})}
 
@@ -87,3 +88,72 @@ def write_table(df: DataFrame, name: str, buckets: int | None = None,
         if sort_by:
             writer = writer.sortBy(*sort_by)
     writer.saveAsTable(name)
+
+
+def read_text(spark: SparkSession, path: str, encoding: str = "utf-8", whole: bool = False,
+              kv_sep: str | None = None) -> DataFrame:
+    """Text as one row per line (or per file with `whole`), decoded from
+    `encoding` (GBK and other Java charsets included); with `kv_sep`, each
+    line splits once into key and value."""
+    if encoding.lower().replace("-", "") not in ("utf8",):
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    raw = spark.read.text(path, wholetext=whole)
+    text = F.decode(F.col("value").cast("binary"), encoding)
+    df = raw.select(text.alias("value"))
+    if kv_sep is not None:
+        parts = F.split(F.col("value"), _regex_literal(kv_sep), 2)
+        df = df.select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+    return df
+
+
+def _regex_literal(text: str) -> str:
+    import re
+    return re.escape(text)
+
+
+def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
+    """Labelled sparse vectors from LIBSVM text (label, features)."""
+    reader = spark.read.format("libsvm")
+    if num_features:
+        reader = reader.option("numFeatures", num_features)
+    return reader.load(path)
+
+
+def write_libsvm(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write (label double, features vector) rows as LIBSVM text."""
+    df.select("label", "features").write.mode(mode).format("libsvm").save(path)
+
+
+def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
+    """Hadoop sequence files of text keys and values (an RDD-only format)."""
+    rdd = spark.sparkContext.sequenceFile(path)
+    return rdd.toDF(["key", "value"])
+
+
+def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value") -> None:
+    """Write two columns as a Hadoop sequence file of text pairs."""
+    df.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(tuple).saveAsSequenceFile(path)
+
+
+def load_into_table(df: DataFrame, table: str, overwrite: bool = False, dynamic: bool = True) -> None:
+    """Append to or overwrite an existing catalog table by column position;
+    partitioned tables overwrite only the partitions present in `df` when
+    `dynamic` is set."""
+    writer = df.write
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.insertInto(table, overwrite=overwrite)
+
+
+def avro_io(df: DataFrame | None, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write `df` as Avro (when given) and read the folder back. Needs the
+    spark-avro package on the classpath."""
+    spark = spark or df.sparkSession
+    try:
+        if df is not None:
+            df.write.mode("overwrite").format("avro").save(path)
+        return spark.read.format("avro").load(path)
+    except Exception as exc:
+        if "avro" in str(exc).lower() and "data source" in str(exc).lower():
+            raise RuntimeError("the Avro data source is not on the classpath") from exc
+        raise

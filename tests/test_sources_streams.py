@@ -82,3 +82,32 @@ def test_graph_triplets_subgraph_messages(spark):
     assert {r.id: r.avg_older for r in older.collect()} == {1: 40.0}
     kept, sub = G.subgraph(v, e, vertex_cond=F.col("age") >= 30)
     assert sorted(tuple(r) for r in sub.collect()) == [(1, 2), (2, 1)]
+
+
+def test_text_encodings_libsvm_sequence_and_insert(spark):
+    from pyspark.ml.linalg import Vectors
+    folder = tempfile.mkdtemp(prefix="io-")
+    gbk = os.path.join(folder, "gbk.txt")
+    with open(gbk, "wb") as f:
+        f.write("城市=北京\n城市=上海\n".encode("gbk"))
+    kv = files.read_text(spark, gbk, encoding="GBK", kv_sep="=")
+    assert [tuple(r) for r in kv.collect()] == [("城市", "北京"), ("城市", "上海")]
+    whole = files.read_text(spark, gbk, encoding="GBK", whole=True).collect()
+    assert len(whole) == 1 and whole[0].value.count("\n") == 2
+    vecs = spark.createDataFrame([(1.0, Vectors.sparse(4, [1, 3], [0.5, 2.0])), (0.0, Vectors.sparse(4, [], []))],
+                                 ["label", "features"])
+    files.write_libsvm(vecs, os.path.join(folder, "svm"))
+    back = files.read_libsvm(spark, os.path.join(folder, "svm"), num_features=4).orderBy("label").collect()
+    assert back[1].features[3] == 2.0 and back[0].features.numNonzeros() == 0
+    pairs = spark.createDataFrame([("a", "1"), ("b", "2")], "key string, value string")
+    files.write_sequence_file(pairs, os.path.join(folder, "seq"))
+    assert sorted(tuple(r) for r in files.read_sequence_file(spark, os.path.join(folder, "seq")).collect()) == \
+        [("a", "1"), ("b", "2")]
+    loc = os.path.join(folder, "tbl")
+    spark.sql(f"CREATE TABLE io_days (v INT, day STRING) USING parquet PARTITIONED BY (day) LOCATION '{loc}'")
+    try:
+        files.load_into_table(spark.createDataFrame([(1, "d1"), (2, "d2")], "v int, day string"), "io_days")
+        files.load_into_table(spark.createDataFrame([(9, "d2")], "v int, day string"), "io_days", overwrite=True)
+        assert sorted(tuple(r) for r in spark.table("io_days").collect()) == [(1, "d1"), (9, "d2")]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS io_days")
