@@ -139,10 +139,15 @@ def load_into_table(df: DataFrame, table: str, overwrite: bool = False, dynamic:
     """Append to or overwrite an existing catalog table by column position;
     partitioned tables overwrite only the partitions present in `df` when
     `dynamic` is set."""
-    writer = df.write
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
     if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.insertInto(table, overwrite=overwrite)
+        spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=overwrite)
+    finally:
+        spark.conf.set(key, before)
 
 
 def avro_io(df: DataFrame | None, path: str, spark: SparkSession | None = None) -> DataFrame:
