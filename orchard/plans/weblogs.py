@@ -151,24 +151,27 @@ ACCESS_LOG_CLEAN_SQL = _valid_sql(_LOCATE_SQL) + "SELECT " + ", ".join(_CLEAN_CO
 
 def access_log_validation(spark: SparkSession, base: str, max_ratio: float = 0.5,
                           output: str | None = None) -> DataFrame:
-    """Count valid and invalid lines while parsing and staging them, then
-    publish the staged batch only if invalid < max_ratio × valid."""
-    from pyspark.sql import Observation
-
+    """Parse every line once into a staging area split by validity, count
+    valid and invalid lines from the staged files' row counts (Parquet
+    footers, no second parse), and publish the valid lines only if
+    invalid < max_ratio × valid."""
     output = output or run_folder(spark, "access_log_validation")
     staged, published_dir = f"{output}/staged", f"{output}/published"
-    obs = Observation("line_quality")
-    parsed = parse_access_lines(read_table(spark, base, "access_lines")).observe(
-        obs, F.count_if(F.col("valid")).alias("valid"), F.count_if(~F.col("valid")).alias("invalid"))
-    parsed.where("valid").drop("line", "valid", "reason").write.mode("overwrite").parquet(staged)
-    counts = obs.get
-    valid, invalid = int(counts["valid"]), int(counts["invalid"])
+    parsed = parse_access_lines(read_table(spark, base, "access_lines"))
+    (parsed.select(F.when(F.col("valid"), "valid").otherwise("invalid").alias("state"),
+                   F.when(~F.col("valid"), F.col("line")).alias("line"), "reason",
+                   *[c for c in _CLEAN_COLS if c in parsed.columns])
+     .write.mode("overwrite").partitionBy("state").parquet(staged))
+    counts = {r["state"]: r["n"] for r in spark.read.parquet(staged).groupBy("state")
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    valid, invalid = int(counts.get("valid", 0)), int(counts.get("invalid", 0))
     published = invalid < max_ratio * valid
     if published:
         jvm = spark.sparkContext._jvm
-        src = jvm.org.apache.hadoop.fs.Path(staged)
+        src = jvm.org.apache.hadoop.fs.Path(f"{staged}/state=valid")
         fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(published_dir))
+        if fs.exists(src):
+            fs.rename(src, jvm.org.apache.hadoop.fs.Path(published_dir))
     return spark.createDataFrame([(valid, invalid, published)],
                                  "valid bigint, invalid bigint, published boolean")
 
