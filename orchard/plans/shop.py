@@ -509,3 +509,22 @@ SQL_LOAD_EXPORT_SQL = """
 SELECT c.area, va.date, count(*) AS actions, count(DISTINCT va.session_id) AS sessions
 FROM visit_actions va JOIN cities c ON va.city_id = c.city_id GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- sales
+
+def annual_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and order amount per calendar year of the order date, the
+    amount summed exactly as decimal cents."""
+    orders = read_table(spark, base, "orders")
+    return (orders.where(F.col("o_orderdate").isNotNull())
+            .groupBy(F.year("o_orderdate").alias("year"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum(F.col("o_totalprice").cast("decimal(18,2)")).cast("decimal(20,2)").alias("amount")))
+
+
+ANNUAL_SALES_SQL = """
+SELECT CAST(year(o_orderdate) AS INTEGER) AS year, count(*) AS orders,
+       CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DECIMAL(20,2)) AS amount
+FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1
+"""

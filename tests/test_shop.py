@@ -42,3 +42,7 @@ def test_page_conversion_known_values(spark):
     got = {(r.from_page, r.to_page): (r.jumps, r.visits, r.ratio)
            for r in shop.page_conversion_rates(df, (1, 2, 3)).collect()}
     assert got == {(1, 2): (1, 3, 33.3), (2, 3): (1, 1, 100.0)}
+
+
+def test_annual_sales(spark, base, duck):
+    assert_same_rows(shop.annual_sales(spark, base), duck, shop.ANNUAL_SALES_SQL)
