@@ -82,3 +82,29 @@ def ks_p_value(stat, n):
     for t in terms[1:]:
         total = total + t
     return F.least(F.lit(1.0), F.greatest(F.lit(0.0), total * 2))
+
+
+def cumulative_before(df: DataFrame, group: Sequence[str], order: str, weight: str,
+                      out: str = "before") -> DataFrame:
+    """For each row, the sum of `weight` over the rows of its group with a
+    smaller `order` value (rows must be unique per (group, order)); one
+    range-partitioned sort plus per-partition offsets, like `exact_ranks`."""
+    group = list(group)
+    ordered = df.repartitionByRange(*group, order).withColumn("_pid", F.spark_partition_id())
+    w_local = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("_local", F.coalesce(F.sum(weight).over(w_local), F.lit(0)))
+    sizes = local.groupBy("_pid", *group).agg(F.sum(weight).alias("_n"))
+    w_before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *group, F.coalesce(F.sum("_n").over(w_before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, ["_pid", *group])
+            .withColumn(out, F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off"))
+
+
+def average_ranks(df: DataFrame, group: Sequence[str], value: str, out: str = "avg_rank") -> DataFrame:
+    """Rank of each row's `value` within its group, ties given the average
+    of the positions they share (1-based); NULL values are left out."""
+    group = list(group)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    cum = cumulative_before(counts, group, value, "_c", "_before")
+    ranks = cum.select(*group, value, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out))
+    return df.join(ranks, [*group, value])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.sequences import consecutive_runs, moving_average_sliced
-from orchard.operators.stats import exact_quantiles, exact_ranks, ks_p_value, normal_cdf
+from orchard.operators.stats import average_ranks, exact_quantiles, exact_ranks, ks_p_value, normal_cdf
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
 from orchard.streaming.runner import run_available
@@ -130,10 +130,10 @@ FROM (SELECT DISTINCT *, strptime(date || ' ' || time, '%-m/%-d/%y %-H:%M') AS t
 """
 
 
-def _long(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    return (readings.select(F.explode(F.array(*[
+def _long(readings: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()) -> DataFrame:
+    return (readings.select(*keep, F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
-        .alias("m")).select("m.*").where(F.col("value").isNotNull()))
+        .alias("m")).select(*keep, "m.*").where(F.col("value").isNotNull()))
 
 
 def sensor_iqr_outliers(spark: SparkSession, base: str, k: float = 1.5) -> DataFrame:
@@ -184,30 +184,32 @@ def _complete(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sensor_correlation(spark: SparkSession, base: str) -> DataFrame:
-    """Pearson and Spearman (average ranks for ties) matrices of the six
+    """Pearson and Spearman (average ranks for ties) correlations of the six
     measures, with sample and population covariances, as 36 (x, y) rows.
 
-    MLlib's Correlation ranks each column with a distributed sort; only the
-    6 x 6 matrices come back to the driver."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    rows = _complete(spark, base)
-    vec = VectorAssembler(inputCols=MEASURES, outputCol="v").transform(rows).select("v")
-    pearson = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
-    spearman = Correlation.corr(vec, "v", "spearman").first()[0].toArray()
-    cov_aggs = []
-    for x in MEASURES:
-        for y in MEASURES:
-            cov_aggs += [F.covar_samp(x, y).alias(f"s|{x}|{y}"), F.covar_pop(x, y).alias(f"p|{x}|{y}")]
-    cov = rows.agg(*cov_aggs).first().asDict()
-    out = []
-    for i, x in enumerate(MEASURES):
-        for j, y in enumerate(MEASURES):
-            out.append((x, y, float(pearson[i][j]), float(spearman[i][j]),
-                        cov[f"s|{x}|{y}"], cov[f"p|{x}|{y}"]))
-    return spark.createDataFrame(out, "x string, y string, pearson double, spearman double, "
-                                      "covar_samp double, covar_pop double")
+    Ranks come from one range-partitioned sort of the distinct values per
+    measure; every correlation and covariance is then one aggregation pass."""
+    rows = _complete(spark, base).withColumn("_rid", F.monotonically_increasing_id())
+    ranked = average_ranks(_long(rows, MEASURES, keep=["_rid"]), ["measure"], "value")
+    # Back to one row per reading, carrying each measure's value and rank.
+    wide = ranked.groupBy("_rid").pivot("measure", MEASURES).agg(
+        F.first("value").alias("v"), F.first("avg_rank").alias("r"))
+    pairs = [(x, y) for i, x in enumerate(MEASURES) for y in MEASURES[i:]]
+    aggs = []
+    for x, y in pairs:
+        aggs += [F.corr(f"{x}_v", f"{y}_v").alias(f"p|{x}|{y}"), F.corr(f"{x}_r", f"{y}_r").alias(f"s|{x}|{y}"),
+                 F.covar_samp(f"{x}_v", f"{y}_v").alias(f"cs|{x}|{y}"),
+                 F.covar_pop(f"{x}_v", f"{y}_v").alias(f"cp|{x}|{y}")]
+    stats_row = wide.agg(*aggs)
+
+    def entry(x, y):
+        a, b = (x, y) if MEASURES.index(x) <= MEASURES.index(y) else (y, x)
+        return F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
+                        F.col(f"`p|{a}|{b}`").alias("pearson"), F.col(f"`s|{a}|{b}`").alias("spearman"),
+                        F.col(f"`cs|{a}|{b}`").alias("covar_samp"), F.col(f"`cp|{a}|{b}`").alias("covar_pop"))
+
+    return (stats_row.select(F.explode(F.array(*[entry(x, y) for x in MEASURES for y in MEASURES])).alias("r"))
+            .select("r.*"))
 
 
 def _spearman_sql() -> str:
