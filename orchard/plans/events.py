@@ -80,7 +80,10 @@ def explode_events(parsed: DataFrame, now: Column | None, keep: Sequence[str] =
                 .select(*MESSAGE_KEY, *keep, F.posexplode("elements").alias("event_index", "el"))
                 .where(F.schema_of_variant("el").startswith("OBJECT")))
     crt_text = _text(F.col("el"), "crt_dtm")
-    crt = F.when(crt_text.rlike("^[0-9]{1,18}$"), crt_text.cast("bigint"))
+    crt_kind = F.schema_of_variant(F.try_variant_get("el", "$.crt_dtm", "variant"))
+    crt = (F.when(crt_kind == "STRING", F.when(crt_text.rlike("^[0-9]{1,18}$"), crt_text.cast("bigint")))
+           .when(crt_kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"),
+                 F.try_variant_get("el", "$.crt_dtm", "bigint")))
     amount = F.try_variant_get("el", "$.amount", "variant")
     is_number = F.schema_of_variant(amount).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
     return exploded.select(
