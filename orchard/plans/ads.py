@@ -20,10 +20,14 @@ from orchard.session import run_folder
 from orchard.sources.tables import read_table
 from orchard.streaming.keyed_table import KeyedTable
 from orchard.streaming.runner import run_available, run_keyed_totals
-from orchard.streaming.sources import table_stream
+from orchard.streaming.sources import drop_copies, table_stream
 
 UNKNOWN = "未知"  # placeholder for an unknown app name or device user
-LATE_DELAY = "3 days"
+# Exact by default: de-duplication keeps every log_id seen. Set a delay
+# (e.g. "3 days") to bound state; rows later than it are then dropped.
+LATE_DELAY = None
+# Outer joins need a watermark to know when an impression can no longer match.
+JOIN_DELAY = "3 days"
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -251,17 +255,15 @@ def ad_missing_profile(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _ad_stream(spark: SparkSession, base: str, condition, delay: str = LATE_DELAY) -> DataFrame:
+def _ad_stream(spark: SparkSession, base: str, condition, delay: str | None = LATE_DELAY) -> DataFrame:
     """Ad rows matching `condition` as a stream, one per log_id. Copies share
     their event time, so watermark-bounded de-duplication catches them."""
     stream = table_stream(spark, base, "ad_log")
-    return (stream.where(condition)
-            .withColumn("event_time", F.timestamp_millis("ts"))
-            .withWatermark("event_time", delay)
-            .dropDuplicatesWithinWatermark(["log_id"]))
+    return drop_copies(stream.where(condition).withColumn("event_time", F.timestamp_millis("ts")),
+                       ["log_id"], "event_time", delay)
 
 
-def _click_stream(spark: SparkSession, base: str, delay: str = LATE_DELAY,
+def _click_stream(spark: SparkSession, base: str, delay: str | None = LATE_DELAY,
                   mode: int = 3) -> DataFrame:
     return _ad_stream(spark, base, F.col("requestmode") == mode, delay)
 
@@ -430,7 +432,7 @@ def _impressions_and_clicks(spark: SparkSession, base: str, delay: str):
     return imps, clicks, cond
 
 
-def ad_impression_click_join(spark: SparkSession, base: str, delay: str = LATE_DELAY,
+def ad_impression_click_join(spark: SparkSession, base: str, delay: str | None = LATE_DELAY,
                              folder: str | None = None) -> DataFrame:
     """Clicks matched to impressions of the same ad shown at most a minute
     before, as a watermarked stream-stream join (state is kept for `delay`)."""
@@ -454,7 +456,7 @@ FROM i JOIN c ON i.adorderid = c.adorderid AND c.ts >= i.ts AND c.ts <= i.ts + 6
 """
 
 
-def ad_impression_click_outer(spark: SparkSession, base: str, delay: str = LATE_DELAY,
+def ad_impression_click_outer(spark: SparkSession, base: str, delay: str = JOIN_DELAY,
                               folder: str | None = None) -> DataFrame:
     """Impressions with the clicks that followed within a minute; impressions
     without a click are emitted once the watermark closes their window, and

@@ -23,12 +23,13 @@ from orchard.sources.serving import to_documents
 from orchard.sources.tables import read_table
 from orchard.streaming.keyed_table import KeyedTable
 from orchard.streaming.runner import run_available, run_keyed_totals
-from orchard.streaming.sources import table_stream
+from orchard.streaming.sources import drop_copies, table_stream
 
 ALLOWED_TOPICS = ("user_event", "page_event", "order_event")
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 PLACEHOLDER = "空"  # stands in for a missing user id or device in a row key
-LATE_DELAY = "3 days"
+# Exact by default (every message key seen is remembered); a delay bounds the state.
+LATE_DELAY = None
 
 EVENT_COLS = ["topic", "kafka_partition", "kafka_offset", "event_index", "crt_dtm", "user_id",
               "user_ip", "uuid", "event", "page", "amount", "etl_dtm"]
@@ -113,14 +114,12 @@ def events_batch(spark: SparkSession, base: str, now: int | None = None,
     return explode_events(parse_messages(messages), nowc, keep)
 
 
-def _envelope_stream(spark: SparkSession, base: str, delay: str) -> DataFrame:
-    return (table_stream(spark, base, "event_envelopes")
-            .withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+def _envelope_stream(spark: SparkSession, base: str, delay: str | None) -> DataFrame:
+    return drop_copies(table_stream(spark, base, "event_envelopes"), MESSAGE_KEY, "received_at", delay)
 
 
 def envelope_unpack(spark: SparkSession, base: str, now: int | None = None,
-                    delay: str = LATE_DELAY, folder: str | None = None) -> DataFrame:
+                    delay: str | None = LATE_DELAY, folder: str | None = None) -> DataFrame:
     """Stream envelopes into one record per event; each micro-batch writes
     its events as documents and its rejected messages, with reasons, into
     folders named by batch id, so a replayed batch rewrites the same files."""
@@ -200,12 +199,12 @@ def gateway_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _event_stream(spark: SparkSession, base: str, delay: str, keep: Sequence[str] = ()) -> DataFrame:
+def _event_stream(spark: SparkSession, base: str, delay: str | None, keep: Sequence[str] = ()) -> DataFrame:
     return explode_events(parse_messages(_envelope_stream(spark, base, delay)), None,
                           ["received_at", *keep])
 
 
-def event_hourly_counts(spark: SparkSession, base: str, delay: str = LATE_DELAY,
+def event_hourly_counts(spark: SparkSession, base: str, delay: str | None = LATE_DELAY,
                         folder: str | None = None) -> DataFrame:
     """Events and distinct users per type in one-hour event-time windows.
     The stream keeps counts per (window, type, user); totals follow."""
@@ -219,7 +218,7 @@ def event_hourly_counts(spark: SparkSession, base: str, delay: str = LATE_DELAY,
         F.sum("events").alias("events"), F.count("user_id").alias("users"))
 
 
-def event_stream_dedup(spark: SparkSession, base: str, delay: str = LATE_DELAY,
+def event_stream_dedup(spark: SparkSession, base: str, delay: str | None = LATE_DELAY,
                        folder: str | None = None) -> DataFrame:
     """First arrival per event uuid (by receive time, partition, offset,
     index); events without a uuid pass through. Each micro-batch folds its
@@ -251,7 +250,7 @@ def event_stream_dedup(spark: SparkSession, base: str, delay: str = LATE_DELAY,
 
 
 def event_user_enrich(spark: SparkSession, base: str, blocked: Sequence[int] = (1,),
-                      delay: str = LATE_DELAY, folder: str | None = None) -> DataFrame:
+                      delay: str | None = LATE_DELAY, folder: str | None = None) -> DataFrame:
     """Events joined to the shopper profile and city; events of blocked
     users are dropped. Stream-static left joins keep unmatched events."""
     folder = folder or run_folder(spark, "event_user_enrich")
@@ -268,7 +267,7 @@ def event_user_enrich(spark: SparkSession, base: str, blocked: Sequence[int] = (
     return spark.read.parquet(f"{folder}/rows")
 
 
-def event_sessions(spark: SparkSession, base: str, gap_ms: int = 10000, delay: str = LATE_DELAY,
+def event_sessions(spark: SparkSession, base: str, gap_ms: int = 10000, delay: str | None = LATE_DELAY,
                    folder: str | None = None) -> DataFrame:
     """Per-user event-time sessions that close after `gap_ms` of inactivity.
 

@@ -20,10 +20,11 @@ from orchard.operators.stats import average_ranks, exact_quantiles, exact_ranks,
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
 from orchard.streaming.runner import run_available
-from orchard.streaming.sources import table_stream
+from orchard.streaming.sources import drop_copies, table_stream
 
 MEASURES = ["hz", "disp", "flo", "sedppm", "psi", "chlppm"]
-LATE_DELAY = "7 days"
+# Exact by default (every reading seen is remembered); a delay bounds the state.
+LATE_DELAY = None
 KDE_POINTS = (0.0, 2.5, 5.0, 10.0, 20.0, 40.0, 80.0, 120.0, 160.0)
 
 
@@ -41,17 +42,14 @@ def _row_key():
 
 # ---------------------------------------------------------------- ingest
 
-def sensor_ingest_alerts(spark: SparkSession, base: str, below: float = 5.0, delay: str = LATE_DELAY,
+def sensor_ingest_alerts(spark: SparkSession, base: str, below: float = 5.0, delay: str | None = LATE_DELAY,
                          folder: str | None = None) -> DataFrame:
     """Store every reading as cells under a device-and-time row key and, in
     the same micro-batch, write readings with psi below `below` to an alert
     output. Identical repeated rows are one reading."""
     folder = folder or run_folder(spark, "sensor_ingest_alerts")
-    stream = (table_stream(spark, base, "sensor_readings")
-              .withColumn("reading_time", reading_time())
-              .withWatermark("reading_time", delay)
-              .dropDuplicatesWithinWatermark(["resid", "date", "time", *MEASURES])
-              .withColumn("row_key", _row_key()))
+    stream = drop_copies(table_stream(spark, base, "sensor_readings").withColumn("reading_time", reading_time()),
+                         ["resid", "date", "time", *MEASURES], "reading_time", delay).withColumn("row_key", _row_key())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

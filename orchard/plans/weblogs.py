@@ -25,7 +25,9 @@ LINE_PATTERN = (r'^([0-9]{1,3}(?:\.[0-9]{1,3}){3}) (\S+) (\S+) '
                 r'\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\] '
                 r'"(\S+) (\S+) (\S+)" ([0-9]{3}) ([0-9]+|-)(?: "([^"]*)" "([^"]*)")?$')
 CONTENT_PATH = r'^/(video|article|course)/([0-9]+)(?:\?.*)?$'
-LATE_DELAY = "3 days"
+# Exact by default: windows keep their counts for the whole stream, so late
+# lines still count. A delay bounds the state and drops lines later than it.
+LATE_DELAY = None
 
 PARSED_SCHEMA = ("ip string, ts timestamp, day string, method string, path string, status int, "
                  "bytes bigint, referrer string, content_type string, content_id bigint")
@@ -338,12 +340,12 @@ def grok_load_view(spark: SparkSession, base: str, view: str = "access_grok") ->
 
 # ---------------------------------------------------------------- streams
 
-def _line_stream(spark: SparkSession, base: str, delay: str) -> DataFrame:
+def _line_stream(spark: SparkSession, base: str, delay: str | None) -> DataFrame:
     parsed = parse_access_lines(table_stream(spark, base, "access_lines")).where("valid")
-    return parsed.withWatermark("ts", delay)
+    return parsed if delay is None else parsed.withWatermark("ts", delay)
 
 
-def site_health_windows(spark: SparkSession, base: str, delay: str = LATE_DELAY,
+def site_health_windows(spark: SparkSession, base: str, delay: str | None = LATE_DELAY,
                         folder: str | None = None) -> DataFrame:
     """Per 10-minute window and province: requests, share of non-200
     responses (flagged above 5%), and active client addresses.
@@ -371,7 +373,7 @@ FROM c GROUP BY ALL
 """
 
 
-def sliding_status_counts(spark: SparkSession, base: str, delay: str = LATE_DELAY,
+def sliding_status_counts(spark: SparkSession, base: str, delay: str | None = LATE_DELAY,
                           folder: str | None = None) -> DataFrame:
     """Lines and bytes per status over 30-second windows every 10 seconds.
     Each line adds to the three windows holding it."""

@@ -18,11 +18,17 @@ def _stream_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+MAX_FILES_CONF = "orchard.stream.maxFilesPerTrigger"
+
+
 def table_stream(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a stream with its declared schema."""
+    """Read a stored table as a stream with its declared schema. The batch
+    size defaults to the session setting `orchard.stream.maxFilesPerTrigger`
+    (unset: everything available in one micro-batch)."""
     use_utc(spark)
     path = table_path(base, name)
+    max_files_per_trigger = max_files_per_trigger or spark.conf.get(MAX_FILES_CONF, None)
     reader = spark.readStream.schema(table_schema(spark, base, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -34,3 +40,15 @@ def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     """A stream over any folder of files in `fmt` with a declared schema."""
     return (spark.readStream.format(fmt).schema(schema).options(**(options or {}))
             .load(path))
+
+
+def drop_copies(stream: DataFrame, keys, event_time: str | None = None, delay: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of the same key.
+
+    Without a delay the de-duplication is exact over the whole stream: its
+    state keeps every key seen (use the RocksDB state store for large
+    streams). With an event-time column and a delay the state is bounded by
+    the watermark, and rows arriving later than the delay are dropped."""
+    if delay is None:
+        return stream.dropDuplicates(list(keys))
+    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
