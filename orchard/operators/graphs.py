@@ -91,7 +91,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                  .where(F.col("a") != F.col("m"))
                  .select(F.least("a", "m").alias("u"), F.greatest("a", "m").alias("v")).distinct())
         small = _cut(small, 1, 1)
-        if small.exceptAll(e).isEmpty() and e.exceptAll(small).isEmpty():
+        if _is_star_forest(small):
+            e = small
             break
         e = small
     else:
@@ -103,6 +104,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     return labelled.join(sizes, "component").select("id", "component", "size")
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every vertex is either a centre (only ever `u`) or a leaf
+    with exactly one centre: the large/small-star rounds have converged."""
+    roles = (e.select(F.col("v").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+             .unionByName(e.select(F.col("u").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre")))
+             .groupBy("n").agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre")))
+    return roles.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty()
+
+
 def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Triangles through each vertex of an undirected simple graph.
 
