@@ -233,6 +233,7 @@ def area_top3_products(spark: SparkSession, base: str, k: int = 3,
     other = F.concat(F.lit("其他:"), _tenths_text(F.lit(1000) - F.col("named")), F.lit("%"))
     remarks = remarks.select("area", "product_id",
                              F.array_join(F.concat(named, F.array(other)), ",").alias("city_remark"))
+    # The product catalogue is a fixed-size dimension, so broadcasting it is bounded.
     products = read_table(spark, base, "shop_products").select("product_id", "product_name")
     result = (top.join(remarks, ["area", "product_id"])
               .join(F.broadcast(products), "product_id", "left")
