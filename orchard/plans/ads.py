@@ -531,3 +531,27 @@ SELECT n_a, n_b, mean_a, mean_b, var_a, var_b,
        (var_a / n_a + var_b / n_b) ^ 2 / ((var_a / n_a) ^ 2 / (n_a - 1) + (var_b / n_b) ^ 2 / (n_b - 1)) AS df
 FROM s
 """
+
+
+# Click-count bands: upper bound (inclusive) and label.
+CLICK_BANDS = ((9, "low"), (99, "medium"), (999, "high"), (99999999, "extreme"))
+
+
+def ad_click_bands(spark: SparkSession, base: str, bands=CLICK_BANDS) -> DataFrame:
+    """Daily clicks per ad labelled by the first band bound at or above the
+    count (a ceiling lookup against a small band table)."""
+    from orchard.operators.joins import ceiling_lookup
+
+    clicks = (_log(spark, base).where(F.col("requestmode") == 3)
+              .groupBy(epoch_ms_day("ts").alias("day"), "adorderid").agg(F.count(F.lit(1)).alias("clicks")))
+    table = spark.createDataFrame([(int(b), str(label)) for b, label in bands], "bound long, band string")
+    return ceiling_lookup(clicks, "clicks", table, "bound", "band").select("day", "adorderid", "clicks", "band")
+
+
+AD_CLICK_BANDS_SQL = """
+WITH c AS (SELECT DISTINCT ON (log_id) * FROM ad_log WHERE requestmode = 3),
+d AS (SELECT CAST(to_timestamp(ts / 1000.0) AS DATE) AS day, adorderid, count(*) AS clicks FROM c GROUP BY ALL)
+SELECT day, adorderid, clicks, CASE WHEN clicks <= 9 THEN 'low' WHEN clicks <= 99 THEN 'medium'
+                                    WHEN clicks <= 999 THEN 'high' WHEN clicks <= 99999999 THEN 'extreme' END AS band
+FROM d
+"""

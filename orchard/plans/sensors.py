@@ -397,3 +397,26 @@ def stream_linear_model(spark: SparkSession, base: str, target: str = "psi", rid
 
 
 _MODEL_SCHEMA = "batch_id long, term string, coefficient double, rows bigint"
+
+
+def sensor_forward_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Each device's distinct readings in time order with the last known
+    pressure carried over readings that have none (NULL before the first)."""
+    from orchard.operators.relational import forward_fill
+
+    readings = (_readings(spark, base).distinct()
+                .select("resid", reading_time().alias("reading_time"), "psi")
+                .where(F.col("reading_time").isNotNull()))
+    # Ordered by time, then pressure, so equal times have a fixed order.
+    filled = forward_fill(readings, ["resid"], ["reading_time", "psi"], "psi", F.to_date("reading_time"),
+                          out="psi_filled")
+    return filled.select("resid", "reading_time", "psi", "psi_filled")
+
+
+SENSOR_FORWARD_FILL_SQL = """
+SELECT resid, t AS reading_time, psi,
+       last_value(psi IGNORE NULLS) OVER (PARTITION BY resid ORDER BY t, psi NULLS FIRST
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS psi_filled
+FROM (SELECT DISTINCT resid, strptime(date || ' ' || time, '%-m/%-d/%y %-H:%M') AS t, psi,
+             hz, disp, flo, sedppm, chlppm, date, time FROM sensor_readings)
+"""

@@ -46,3 +46,7 @@ def test_stratified_sample_bounds(spark, base, duck):
         n = sizes.get(mode, 0)
         got = sum(1 for r in rows if r.requestmode == mode)
         assert abs(got - n * f) <= 4 * (n * f * (1 - f)) ** 0.5 + 1
+
+
+def test_click_bands(spark, base, duck):
+    assert_same_rows(ads.ad_click_bands(spark, base), duck, ads.AD_CLICK_BANDS_SQL)

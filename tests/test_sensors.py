@@ -63,3 +63,7 @@ def test_online_linear_model_equals_batch_fit(spark, base, duck):
 def test_stream_kmeans_centres(spark, base):
     got = sensors.sensor_stream_kmeans(spark, base, k=3).collect()
     assert len(got) == 3 and sum(r.weight for r in got) > 0
+
+
+def test_forward_fill_matches_sql(spark, base, duck):
+    assert_same_rows(sensors.sensor_forward_fill(spark, base), duck, sensors.SENSOR_FORWARD_FILL_SQL)
