@@ -250,6 +250,8 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 
 def ad_missing_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values in the ad log: the missing fraction of every column
+    and how many rows miss exactly k entries."""
     return missing_profile(read_table(spark, base, "ad_log"))
 
 

@@ -319,6 +319,8 @@ def match_log_rules(lines: DataFrame, rules: list[tuple[str, str]], line_col: st
 
 
 def log_rule_match(spark: SparkSession, base: str) -> DataFrame:
+    """Log lines that fully match one of the default rules (server error,
+    not found, large response), tagged with the first matching rule."""
     return match_log_rules(read_table(spark, base, "access_lines"), default_rules())
 
 
