@@ -136,3 +136,17 @@ def test_range_lookup_edges_and_gaps(spark):
     values = spark.createDataFrame([(v,) for v in [9, 10, 20, 21, 22, 70000, 100000, 140001, None]], "x long")
     got = {r.x: r.name for r in joins.range_lookup(values, "x", ranges, "s", "e", ["name"]).collect()}
     assert got == {9: None, 10: "a", 20: "a", 21: "b", 22: None, 70000: "c", 100000: "c", 140001: None, None: None}
+
+
+def test_recommend_dense_and_sparse_paths_agree(spark):
+    rng = random.Random(11)
+    rows = {(u, i): float(rng.randint(1, 5)) for u in range(40) for i in rng.sample(range(30), rng.randint(1, 6))}
+    ratings = spark.createDataFrame([(u, i, r) for (u, i), r in rows.items()], "user_id long, item_id long, rating double")
+    sims = spark.createDataFrame([(i, j, round(rng.random(), 3)) for i in range(30) for j in range(30)
+                                  if i != j and rng.random() < 0.3], "item_i long, item_j long, similarity double")
+    dense = {(r.user_id, r.rank): (r.item_id, round(r.score, 9)) for r in
+             similarity.recommend_by_similarity(ratings, sims, 3, users_per_block=8, items_per_chunk=7).collect()}
+    sparse = {(r.user_id, r.rank): (r.item_id, round(r.score, 9)) for r in
+              similarity.recommend_by_similarity(ratings, sims, 3, users_per_block=8, items_per_chunk=7,
+                                                 dense_cells=1).collect()}
+    assert dense == sparse and dense
