@@ -186,7 +186,7 @@ def stratified_sample(df: DataFrame, key: str, stratum: str, fractions: dict, se
     frac = spark.createDataFrame([(k, float(v)) for k, v in fractions.items()],
                                  f"{stratum} {dict(df.dtypes)[stratum]}, _fraction double")
     u = (F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53))
-    return df.join(F.broadcast(frac), stratum).where(u < F.col("_fraction")).drop("_fraction")
+    return df.join(F.broadcast(frac), stratum).where(u < F.col("_fraction")).select(*df.columns)
 
 
 def ad_stratified_sample(spark: SparkSession, base: str, seed: int = 42,
