@@ -233,15 +233,18 @@ def missing_profile(df: DataFrame) -> DataFrame:
     the number of rows missing exactly k entries. NULL is missing, and so is
     empty text. One scan; the only shuffle carries one row per k and task."""
     text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    flags = {c: (F.col(c).isNull() | (F.col(c) == "") if c in text else F.col(c).isNull())
-             .cast("int") for c in df.columns}
-    k = sum(flags.values(), F.lit(0))
-    per_k = df.select(k.alias("k"), *[v.alias(c) for c, v in flags.items()]).groupBy("k").agg(
-        F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in flags])
+    names = list(df.columns)
+    flags = F.array(*[(F.col(f"`{c}`").isNull() | (F.col(f"`{c}`") == "") if c in text
+                       else F.col(f"`{c}`").isNull()).cast("int") for c in names])
+    # The flags travel as one array column, so no expression repeats them.
+    marked = df.select(flags.alias("_f")).select(
+        "_f", F.aggregate("_f", F.lit(0), lambda acc, x: acc + x).alias("k"))
+    per_k = marked.groupBy("k").agg(F.count(F.lit(1)).alias("rows"),
+                                    *[F.sum(F.col("_f")[i]).alias(f"_m{i}") for i in range(len(names))])
     rows_kind = per_k.select(F.lit("row").alias("kind"), F.col("k").cast("string").alias("name"),
                              F.lit(None).cast("double").alias("value"), F.col("rows").alias("n"))
     stacked = per_k.select("rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(c).alias("m")) for c in flags])).alias("s"))
+        F.struct(F.lit(c).alias("name"), F.col(f"_m{i}").alias("m")) for i, c in enumerate(names)])).alias("s"))
     cols_kind = (stacked.groupBy("s.name")
                  .agg((F.sum("s.m") / F.sum("rows")).alias("value"))
                  .select(F.lit("column").alias("kind"), "name", "value",

@@ -34,6 +34,11 @@ def build_session(app: str = "orchard", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Long-lived sessions run many short jobs; keep only recent job and
+        # query history in driver memory.
+        "spark.sql.ui.retainedExecutions": "200",
+        "spark.ui.retainedJobs": "500",
+        "spark.ui.retainedStages": "500",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
