@@ -34,6 +34,10 @@ def build_session(app: str = "orchard", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Exact stream de-duplication keeps every key it has seen; RocksDB
+        # keeps that state on local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Long-lived sessions run many short jobs; keep only recent job and
         # query history in driver memory.
         "spark.sql.ui.retainedExecutions": "200",
