@@ -11,9 +11,12 @@ with watermark-bounded de-duplication on the receive time.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,27 +145,74 @@ def envelope_unpack(spark: SparkSession, base: str, now: int | None = None,
     return spark.read.schema(schema).parquet(f"{folder}/events").select(*EVENT_COLS)
 
 
+def _member_texts(values: pd.Series) -> pd.Series:
+    """Per message, one JSON object per element of `data` mapping each member
+    to its cell text: strings unquoted, numbers exactly as written (the
+    parser keeps their source text), nested values as compact JSON, JSON
+    null as null. Non-object elements and unusable messages give NULL."""
+    class Raw(str):
+        pass
+
+    def parse(text):
+        return json.loads(text, parse_int=Raw, parse_float=Raw, parse_constant=Raw)
+
+    def to_json_text(v):
+        if isinstance(v, Raw):
+            return str(v)
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, str):
+            return json.dumps(v, ensure_ascii=False)
+        if isinstance(v, list):
+            return "[" + ",".join(to_json_text(x) for x in v) + "]"
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + to_json_text(x) for k, x in v.items()) + "}"
+
+    def cell(v):
+        if v is None:
+            return None
+        if isinstance(v, str) and not isinstance(v, Raw):
+            return v
+        return to_json_text(v)
+
+    def one(value):
+        if value is None:
+            return None
+        try:
+            obj = parse(value)
+            data = obj.get("data") if isinstance(obj, dict) else None
+            if isinstance(data, str) and not isinstance(data, Raw):
+                data = parse(data)
+        except ValueError:
+            return None
+        if not isinstance(data, list):
+            return None
+        return [json.dumps({k: cell(x) for k, x in el.items()}, ensure_ascii=False) if isinstance(el, dict)
+                else None for el in data]
+
+    return values.map(one)
+
+
 def route_cells(events: DataFrame) -> DataFrame:
-    """Wide-column cells of unpacked events (with `el`, `received_at`):
+    """Wide-column cells of unpacked events (with `value`, `received_at`):
     table = topic, family 'cf', row key crt_dtm^user_id^device, one cell per
-    member; the latest message wins for a repeated (row key, qualifier)."""
+    member with its value as written in the message; the latest message
+    wins for a repeated (row key, qualifier)."""
     device = F.when(F.col("uuid").isNotNull() & (F.char_length("uuid") >= 5), F.col("uuid")) \
         .otherwise(F.col("user_ip"))
     row_key = F.concat_ws("^", F.col("crt_dtm").cast("string"),
                           F.coalesce("user_id", F.lit(PLACEHOLDER)),
                           F.coalesce(device, F.lit(PLACEHOLDER)))
-    members = F.try_variant_get("el", "$", "map<string,variant>")
-    cells = events.select(
-        F.col("topic").alias("table_name"), row_key.alias("row_key"),
-        F.struct("received_at", "kafka_offset", "event_index").alias("_order"),
-        F.explode(members).alias("qualifier", "v"))
-    text = F.when(F.schema_of_variant("v") == "STRING", F.try_variant_get("v", "$", "string")) \
-        .when(~F.is_variant_null("v"), F.to_json("v"))
-    cells = cells.select("table_name", "row_key", "qualifier", text.alias("value"), "_order")
-    missing_crt = events.where(~F.col("has_crt_dtm")).select(
-        F.col("topic").alias("table_name"), row_key.alias("row_key"), F.lit("crt_dtm").alias("qualifier"),
-        F.col("crt_dtm").cast("string").alias("value"),
-        F.struct("received_at", "kafka_offset", "event_index").alias("_order"))
+    texts = F.pandas_udf(_member_texts, "array<string>")(F.col("value"))
+    members = F.from_json(F.get(texts, F.col("event_index")), "map<string,string>")
+    order = F.struct("received_at", "kafka_offset", "event_index").alias("_order")
+    cells = events.select(F.col("topic").alias("table_name"), row_key.alias("row_key"), order,
+                          F.explode(members).alias("qualifier", "value"))
+    absent = F.try_variant_get("el", "$.crt_dtm", "variant").isNull()
+    missing_crt = events.where(absent).select(
+        F.col("topic").alias("table_name"), row_key.alias("row_key"), order,
+        F.lit("crt_dtm").alias("qualifier"), F.col("crt_dtm").cast("string").alias("value"))
     return (cells.unionByName(missing_crt)
             .groupBy("table_name", "row_key", "qualifier")
             .agg(F.max_by("value", "_order").alias("value"))
@@ -174,7 +224,7 @@ def envelope_cells(spark: SparkSession, base: str, now: int | None = None,
     """Unpacked events routed to wide-column cells, written as one folder
     per target table (topic)."""
     now = now if now is not None else now_ms()
-    events = events_batch(spark, base, now, keep=["received_at"])
+    events = events_batch(spark, base, now, keep=["received_at", "value"])
     cells = route_cells(events)
     output = output or run_folder(spark, "envelope_cells")
     cells.write.mode("overwrite").partitionBy("table_name").parquet(output)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from orchard.plans import events
 from conftest import assert_same_rows
@@ -47,3 +48,15 @@ def test_envelope_cells_latest_wins(spark, base):
     cells = events.envelope_cells(spark, base, now=1775000000000)
     assert cells.groupBy("table_name", "row_key", "qualifier").count().where("count > 1").count() == 0
     assert {r.table_name for r in cells.select("table_name").distinct().collect()} <= set(events.ALLOWED_TOPICS)
+
+
+def test_cells_keep_numbers_as_written(spark):
+    # Made-up envelopes with numbers in several spellings and nested values.
+    rows = [("user_event", 0, 1, '{"data":[{"crt_dtm":5,"user_id":7,"uuid":"abcdef","amount":12.50,'
+                                  '"x":{"a":1.0e3},"flag":true,"gone":null}]}', 1)]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, value string, r long")
+    df = df.withColumn("received_at", F.timestamp_seconds("r"))
+    parsed = events.explode_events(events.parse_messages(df), F.lit(99).cast("bigint"), keep=["received_at", "value"])
+    cells = {r.qualifier: r.value for r in events.route_cells(parsed).collect()}
+    assert cells == {"crt_dtm": "5", "user_id": "7", "uuid": "abcdef", "amount": "12.50", "x": '{"a":1.0e3}',
+                     "flag": "true", "gone": None}
