@@ -69,3 +69,11 @@ def test_principal_loadings_orthonormal(spark, base):
     load = np.array(sensors.principal_loadings(spark, base))
     assert load.shape == (6, 6)
     assert np.allclose(load.T @ load, np.eye(6), atol=1e-8)
+
+
+def test_command_line_runner(spark, base, tmp_path):
+    from orchard.__main__ import main
+    out = str(tmp_path / "pivot")
+    main(["shop.category_area_pivot", base, out, "--format", "csv"])
+    back = spark.read.options(header=True).csv(out)
+    assert back.columns[0] == "category_id" and back.count() > 0
