@@ -534,3 +534,18 @@ def envelope_unpack_sql(now: int) -> str:
 SELECT topic, kafka_partition, kafka_offset, event_index, coalesce(crt_dtm, {now}) AS crt_dtm, user_id, user_ip,
        uuid, event, page, amount, {now} AS etl_dtm FROM events
 """
+
+
+def event_field_shapes(spark: SparkSession, base: str) -> DataFrame:
+    """For every member name of the unpacked events: how many values are
+    arrays, objects, atoms or JSON null, and the array lengths seen."""
+    events = events_batch(spark, base, None)
+    members = events.select(F.explode(F.try_variant_get("el", "$", "map<string,variant>")).alias("field", "v"))
+    kind = F.schema_of_variant("v")
+    shape = (F.when(F.is_variant_null("v"), "null").when(kind.startswith("ARRAY"), "array")
+             .when(kind.startswith("OBJECT"), "object").otherwise("atom"))
+    length = F.when(shape == "array", F.size(F.try_variant_get("v", "$", "array<variant>")))
+    return (members.select("field", shape.alias("shape"), length.alias("length"))
+            .groupBy("field", "shape")
+            .agg(F.count(F.lit(1)).alias("values"), F.min("length").alias("min_length"),
+                 F.max("length").alias("max_length")))

@@ -60,3 +60,12 @@ def test_cells_keep_numbers_as_written(spark):
     cells = {r.qualifier: r.value for r in events.route_cells(parsed).collect()}
     assert cells == {"crt_dtm": "5", "user_id": "7", "uuid": "abcdef", "amount": "12.50", "x": '{"a":1.0e3}',
                      "flag": "true", "gone": None}
+
+
+def test_field_shapes(spark, base, duck):
+    got = {(r.field, r.shape): r for r in events.event_field_shapes(spark, base).collect()}
+    assert ("crt_dtm", "atom") in got and ("uuid", "atom") in got
+    total = sum(r.values for r in got.values())
+    n_members = duck.sql(events.EVENTS_SQL +
+                         "SELECT sum(len(json_keys(el))) FROM el WHERE json_type(el) = 'OBJECT'").fetchall()[0][0]
+    assert total == n_members
