@@ -28,6 +28,7 @@ from orchard.streaming.keyed_table import KeyedTable
 from orchard.streaming.runner import run_available, run_keyed_totals
 from orchard.streaming.sources import drop_copies, table_stream
 
+# Event-bus topics the jobs accept.
 ALLOWED_TOPICS = ("user_event", "page_event", "order_event")
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 PLACEHOLDER = "空"  # stands in for a missing user id or device in a row key

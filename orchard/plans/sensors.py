@@ -22,9 +22,11 @@ from orchard.sources.tables import read_table
 from orchard.streaming.runner import run_available
 from orchard.streaming.sources import drop_copies, table_stream
 
+# Pump measures, in report order.
 MEASURES = ["hz", "disp", "flo", "sedppm", "psi", "chlppm"]
 # Exact by default (every reading seen is remembered); a delay bounds the state.
 LATE_DELAY = None
+# Pressure values at which the density is reported.
 KDE_POINTS = (0.0, 2.5, 5.0, 10.0, 20.0, 40.0, 80.0, 120.0, 160.0)
 
 

@@ -20,7 +20,9 @@ from orchard.operators.sequences import (dense_ids, next_value, prev_value, rank
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
 
+# Page flow whose consecutive steps the conversion report measures.
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
+# Area names, in the column order of the category-by-area report.
 AREAS = ("north", "east", "south", "central", "southwest", "northwest", "northeast")
 
 
