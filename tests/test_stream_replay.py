@@ -9,11 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.plans import ads, cdc, events, weblogs
+from orchard.plans import ads, cdc, events, sensors, weblogs
 from orchard.streaming.sources import MAX_FILES_CONF
 from conftest import assert_same_rows, data_dir
 
-TABLES = ["ad_log", "event_envelopes", "row_changes", "access_lines", "ip_ranges", "shop_users", "cities"]
+TABLES = ["ad_log", "event_envelopes", "row_changes", "access_lines", "ip_ranges", "shop_users", "cities",
+          "sensor_readings"]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,12 @@ CASES = [
     ("cdc_replica", cdc.cdc_replica, cdc.CDC_REPLICA_SQL, "row_changes"),
     ("order_stream_totals", cdc.order_stream_totals, cdc.ORDER_STREAM_TOTALS_SQL, "row_changes"),
     ("site_health_windows", weblogs.site_health_windows, weblogs.SITE_HEALTH_WINDOWS_SQL, "access_lines"),
+    ("ad_ab_test_stream", ads.ad_ab_test_stream, ads.AD_AB_TEST_STREAM_SQL, "ad_log"),
+    ("event_stream_dedup", events.event_stream_dedup, events.EVENT_STREAM_DEDUP_SQL, "event_envelopes"),
+    ("event_sessions", events.event_sessions, events.EVENT_SESSIONS_SQL, "event_envelopes"),
+    ("event_user_enrich", events.event_user_enrich, events.EVENT_USER_ENRICH_SQL, "event_envelopes"),
+    ("cdc_normalize", cdc.cdc_normalize, cdc.CDC_NORMALIZE_SQL, "row_changes"),
+    ("sensor_ingest_alerts", sensors.sensor_ingest_alerts, sensors.SENSOR_INGEST_ALERTS_SQL, "sensor_readings"),
 ]
 
 
@@ -69,3 +76,10 @@ def test_log_windows_replay(spark, duck, split_base):
                      weblogs.SLIDING_STATUS_COUNTS_SQL)
     assert_same_rows(weblogs.site_health_windows(spark, split_base, folder=folder + "-h"), duck,
                      weblogs.SITE_HEALTH_WINDOWS_SQL)
+
+
+def test_envelope_unpack_replay(spark, duck, split_base):
+    now = 1775000000000
+    folder = tempfile.mkdtemp(prefix="unpack-")
+    sql = events.envelope_unpack_sql(now)
+    assert_same_rows(events.envelope_unpack(spark, split_base, now=now, folder=folder), duck, sql)
