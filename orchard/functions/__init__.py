@@ -1,0 +1 @@
+"""Column expressions (`columns`) and the grok pattern compiler (`grok`)."""
