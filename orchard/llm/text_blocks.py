@@ -16,7 +16,7 @@ NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
-def text_blocks(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) for consecutive rows of at most
     `most_bytes` together, or one longer row. Missing texts are empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

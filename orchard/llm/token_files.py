@@ -129,9 +129,8 @@ class WordTokenizer:
         self.start = self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and how many each text has."""
-        hashes, rows, pieces = [], [], []
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(first row, end row, ids, ids per row) for blocks of the texts."""
         for first, end, data, offsets in text_blocks(texts):
             inside = ~WHITE_SPACE[data]
             begin, last = inside.copy(), inside.copy()
@@ -146,41 +145,42 @@ class WordTokenizer:
             begin[edge], last[edge - 1] = inside[edge], inside[edge - 1]
             starts, ends = np.flatnonzero(begin), np.flatnonzero(last) + 1
             h = self.hasher.load(data).of(starts, ends)
-            distinct, at = np.unique(h, return_index=True)
+            distinct, at, which = np.unique(h, return_index=True, return_inverse=True)
             new = at[~np.isin(distinct, self.known, assume_unique=True)]
             if len(new):
                 raw = data.tobytes()
                 self._learn(h[new], [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
-            hashes.append(h)
-            rows.append(np.searchsorted(offsets, starts, "right") - 1 + first)
-        if not hashes or not len(self.known):
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        place = np.searchsorted(self.known, np.concatenate(hashes))
-        start, size = self.start[place], self.size[place]
-        total = np.cumsum(size)
-        ids = self.ids[np.arange(total[-1] if len(total) else 0) + np.repeat(start - (total - size), size)]
-        return ids, np.bincount(np.concatenate(rows), weights=size, minlength=len(texts)).astype(np.int64)
+            place = np.searchsorted(self.known, distinct)[which]
+            start, size = self.start[place], self.size[place]
+            total = np.cumsum(size)
+            ids = self.ids[np.arange(total[-1] if len(total) else 0) + np.repeat(start - (total - size), size)]
+            row = np.searchsorted(offsets, starts, "right") - 1
+            yield first, end, ids, np.bincount(row, weights=size, minlength=end - first).astype(np.int64)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        size, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         letters = np.array([w.isalpha() for w in words])
-        found: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
-        plain = np.flatnonzero(letters).tolist()
+        plain, alone = np.flatnonzero(letters), [np.flatnonzero(~letters)]
+        parts, at = [self.ids], len(self.ids)
+        # Plain words are encoded many at a time; the tokens that close a word part them again.
         groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        alone = np.flatnonzero(~letters).tolist()
         for group, e in zip(groups, self.tokenizer.encode_batch(
-                [" ".join([words[i] for i in group]) for group in groups], add_special_tokens=False)):
+                [" ".join([words[i] for i in group.tolist()]) for group in groups], add_special_tokens=False)):
             ids = np.array(e.ids, np.uint32)
             ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) == len(group):
-                for i, one in zip(group, np.split(ids, ends[:-1])):
-                    found[i] = one
-            else:
-                alone += group
-        for i, e in zip(alone, self.tokenizer.encode_batch([words[i] for i in alone], add_special_tokens=False)):
-            found[i] = np.array(e.ids, np.uint32)
-        size = np.array([len(x) for x in found], np.int64)
-        start = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, *found])
+            if len(ends) != len(group):
+                alone.append(group)
+                continue
+            size[group] = np.diff(ends, prepend=0)
+            start[group] = at + ends - size[group]
+            parts.append(ids)
+            at += len(ids)
+        rest = np.concatenate(alone).tolist()
+        for i, e in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
+            size[i], start[i] = len(e.ids), at
+            parts.append(np.array(e.ids, np.uint32))
+            at += len(e.ids)
+        self.ids = np.concatenate(parts)
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known)
         self.known = known[order]
@@ -207,16 +207,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         encoder, at = WordTokenizer(tokenizer), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
-            ids, counts = encoder.encode(batch.column("text"))
-            ends = np.cumsum(counts)
-            ids = np.insert(ids, ends, end_id).astype(np.uint32)
-            ends = ends + np.arange(1, len(ends) + 1)
-            starts = ends - counts - 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.full(len(ends), part)), pa.array(starts + at),
-                 pa.array([_narrow(ids[a:b]) for a, b in zip(starts, ends)], pa.binary())],
-                ["doc_id", "part", "start", "ids"])
-            at += int(ends[-1]) if len(ends) else 0
+            for first, end, ids, counts in encoder.encode(batch.column("text")):
+                ends = np.cumsum(counts)
+                ids = np.insert(ids, ends, end_id).astype(np.uint32)
+                ends = ends + np.arange(1, len(ends) + 1)
+                starts = ends - counts - 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, end - first), pa.array(np.full(len(ends), part)),
+                     pa.array(starts + at), pa.array([_narrow(ids[a:b]) for a, b in zip(starts, ends)], pa.binary())],
+                    ["doc_id", "part", "start", "ids"])
+                at += int(ends[-1])
 
     (docs.select("doc_id", "text").repartitionByRange(max(1, -(-size // text_per_task)), "doc_id")
      .sortWithinPartitions("doc_id", "text")
