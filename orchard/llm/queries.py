@@ -34,10 +34,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents in 24 shards whose row counts differ by at most one."""
     text = F.coalesce("text", F.lit(""))
-    placed = sharding.assign_shards(read_table(spark, sf_dir, "documents").select("doc_id", "text"), shards=24)
-    return placed.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        sharding.ring_place().alias("place"))
+    return sharding.assign_shards(docs, shards=24, place="place").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import bisect
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RING_CELLS = 1 << 16
@@ -69,17 +69,22 @@ def place_cells(counts: dict[int, int], shards: int, virtual_nodes: int) -> list
     return plan
 
 
-def assign_shards(docs: DataFrame, shards: int = 24, virtual_nodes: int = 128) -> DataFrame:
+def ring_place() -> Column:
+    """Where on the ring a document lies: a hash of its id and text."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
+def assign_shards(docs: DataFrame, shards: int = 24, virtual_nodes: int = 128, place: str | None = None) -> DataFrame:
     """The documents' columns with ``shard`` (0 to shards - 1) and ``slot``, the
     document's place in its shard, without gaps from 0.
 
-    A document's place on the ring is a hash of its id and text. Exact repeats
-    of a row are separate documents, in any order among themselves. A missing
+    A document's place on the ring is `ring_place`, or the column ``place``, with
+    which the texts need not travel along. Exact repeats of a row are separate documents, in any order among themselves. A missing
     id or text is a value like any other. An empty table gives no rows. Columns
     named shard or slot are replaced; all others pass through.
     """
     spark = docs.sparkSession
-    ring = docs.drop("shard", "slot").withColumn("_place", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    ring = docs.drop("shard", "slot").withColumn("_place", F.col(place) if place else ring_place())
     ring = ring.withColumn("_cell", F.pmod("_place", F.lit(RING_CELLS)).cast("int"))
     counts = {r["_cell"]: r["count"] for r in ring.groupBy("_cell").count().collect()}
     plan = spark.createDataFrame(

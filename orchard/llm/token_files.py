@@ -25,7 +25,7 @@ from orchard.session import run_folder
 SCALE_BITS = 20
 LANES = 1024
 CHECKPOINT_STEPS = 512
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
 
