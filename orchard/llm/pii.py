@@ -119,5 +119,5 @@ def _mod97(iban: Column) -> Column:
     """The number an IBAN stands for, modulo 97: its first four characters go
     to the end, and letters count as 10 to 35."""
     turned = F.concat(F.substring(iban, 5, 64), F.substring(iban, 1, 4))
-    return F.aggregate(F.split(turned, "(?!^)"), F.lit(0), lambda acc, c: F.when(
+    return F.aggregate(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), F.lit(0), lambda acc, c: F.when(
         c.rlike("[0-9]"), (acc * 10 + F.ascii(c) - 48) % 97).otherwise((acc * 100 + F.ascii(c) - 55) % 97))

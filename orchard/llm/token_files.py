@@ -218,6 +218,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                     ["doc_id", "part", "start", "ids"])
                 at += int(ends[-1])
 
+    docs.select("doc_id").limit(0).write.parquet(f"{folder}/ids")  # keeps the ids' type, also without blocks
     (docs.select("doc_id", "text").repartitionByRange(max(1, -(-size // text_per_task)), "doc_id")
      .sortWithinPartitions("doc_id", "text")
      .mapInArrow(tokenize, f"doc_id {kind}, part long, start long, ids binary")
@@ -250,11 +251,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if held:
             yield _block(held, table, batch.schema.field("doc_id").type)
 
-    (tokens.mapInArrow(encode, f"part long, start long, doc_ids array<{kind}>, sizes array<long>, stream binary, "
-                       "marks array<struct<at: long, crc: long, state: binary>>")
+    (tokens.mapInArrow(encode, _BLOCKS.format(kind))
      .write.partitionBy("part").parquet(f"{folder}/blocks"))
 
 
+_BLOCKS = ("part long, start long, doc_ids array<{}>, sizes array<long>, stream binary, "
+           "marks array<struct<at: long, crc: long, state: binary>>")
+
+
 def _narrow(ids: np.ndarray) -> bytes:
     """Ids in two bytes each, or four behind a zero byte."""
     return ids.astype("<u2").tobytes() if not len(ids) or ids.max() < 1 << 16 else b"\0" + ids.astype("<u4").tobytes()
@@ -287,9 +291,9 @@ def read_frequencies(spark: SparkSession, folder: str) -> FrequencyTable:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of token files: doc_id; ``start``, the number of ids before
     the document; and ``ids``, little-endian unsigned 32-bit integers."""
-    blocks = spark.read.parquet(f"{folder}/blocks")
+    kind = spark.read.parquet(f"{folder}/ids").schema["doc_id"].dataType.simpleString()
+    blocks = spark.read.schema(_BLOCKS.format(kind)).parquet(f"{folder}/blocks")
     table = read_frequencies(spark, folder)
-    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     # One number per file range: where it starts among all ids.
     sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     before, total = {}, 0
