@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.session import checkpoint_root
+
 
 def next_value(df: DataFrame, group: Sequence[str], order: Sequence[str],
                value: str, slice_col: Column | None = None,
@@ -76,13 +78,21 @@ def moving_average(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.withColumn(out, F.avg(F.col(value).cast("double")).over(w))
 
 
+def range_partitioned(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with `_pid`, the number of their range of the order.
+
+    Range bounds come from a sample and differ from run to run, so the rows are
+    written with their range once, and every later step reads the same ranges."""
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_no") -> DataFrame:
     """Number all rows 1..n by a total `order` without funnelling them
-    through one task: range-partition and sort by the order, number rows
-    within each partition, and offset each partition by the sizes of those
-    before it (one small row per partition)."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id())
+    through one task: range-partition by the order, number rows within each
+    partition, and offset each partition by the sizes of those before it (one
+    small row per partition)."""
+    with_pid = range_partitioned(df, order)
     w_local = Window.partitionBy("_pid").orderBy(*order)
     local = with_pid.withColumn("_local", F.row_number().over(w_local))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -102,14 +112,12 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
                        out: str = "rank") -> DataFrame:
     """Full 1..n numbering inside each group by a total `order`, without
     sorting any group in a single task: one global range-partitioned
-    numbering, minus the sizes of the groups ordered before each group."""
+    numbering, counted from each group's first position."""
     group = list(group)
     numbered = global_row_number(df, [*[F.col(g).asc() for g in group], *order], "_pos")
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    return (numbered.join(offsets, group)
-            .withColumn(out, F.col("_pos") - F.col("_off")).drop("_pos", "_off"))
+    firsts = numbered.groupBy(*group).agg(F.min("_pos").alias("_first"))
+    return (numbered.join(firsts, group)
+            .withColumn(out, F.col("_pos") - F.col("_first") + 1).drop("_pos", "_first"))
 
 
 # Sliced forms of per-key ordered windows. Each cuts a key's rows into

@@ -8,6 +8,8 @@ over its buckets with a deterministic salt so reruns write the same layout.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,4 +44,11 @@ def rebalance_skewed(df: DataFrame, key: str, plan: DataFrame) -> DataFrame:
               .withColumn("_salt", F.when(F.col("buckets").isNotNull(),
                                           F.pmod(F.xxhash64(*cols), F.col("buckets")))
                           .otherwise(F.lit(0))))
-    return salted.repartition(key, "_salt").select(*cols)
+    # A stated number of partitions is not merged again by adaptive execution.
+    pieces = plan.agg(F.sum(F.when(F.col("heavy"), F.col("buckets"))).alias("heavy"),
+                      F.sum(F.when(~F.col("heavy"), F.col("rows"))).alias("light"),
+                      F.max(F.when(F.col("heavy"), F.col("rows") / F.col("buckets"))).alias("rows")).first()
+    pooled = math.ceil((pieces["light"] or 0) / pieces["rows"]) if pieces["rows"] else 0
+    if not pieces["heavy"]:
+        return df
+    return salted.repartition(pieces["heavy"] + pooled, key, "_salt").select(*cols)

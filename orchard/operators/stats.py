@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from orchard.operators.sequences import range_partitioned
+
 
 def exact_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Rows of (group..., value, rank, n): rank is the 1-based position of
@@ -25,7 +27,7 @@ def exact_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     NULL values are left out."""
     group = list(group)
     rows = df.select(*group, value).where(F.col(value).isNotNull())
-    ordered = rows.repartitionByRange(*group, value).withColumn("_pid", F.spark_partition_id())
+    ordered = range_partitioned(rows, [*group, value])
     w_local = Window.partitionBy("_pid", *group).orderBy(value)
     local = ordered.withColumn("_local", F.row_number().over(w_local))
     sizes = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
@@ -90,7 +92,7 @@ def cumulative_before(df: DataFrame, group: Sequence[str], order: str, weight: s
     smaller `order` value (rows must be unique per (group, order)); one
     range-partitioned sort plus per-partition offsets, like `exact_ranks`."""
     group = list(group)
-    ordered = df.repartitionByRange(*group, order).withColumn("_pid", F.spark_partition_id())
+    ordered = range_partitioned(df, [*group, order])
     w_local = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("_local", F.coalesce(F.sum(weight).over(w_local), F.lit(0)))
     sizes = local.groupBy("_pid", *group).agg(F.sum(weight).alias("_n"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import epoch_ms_day
@@ -26,12 +26,13 @@ UNKNOWN = "未知"  # placeholder for an unknown app name or device user
 # Exact by default: de-duplication keeps every log_id seen. Set a delay
 # (e.g. "3 days") to bound state; rows later than it are then dropped.
 LATE_DELAY = None
-# Outer joins need a watermark to know when an impression can no longer match.
-JOIN_DELAY = "3 days"
 
 
-def _log(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "ad_log").dropDuplicates(["log_id"])
+def _log(spark: SparkSession, base: str, only: Column | None = None) -> DataFrame:
+    """Distinct log rows. Copies are identical, so `only` filters before they
+    are dropped and reaches the scan."""
+    log = read_table(spark, base, "ad_log")
+    return (log if only is None else log.where(only)).dropDuplicates(["log_id"])
 
 
 def _is(*cols: str):
@@ -162,7 +163,7 @@ SELECT user_key, tag, count(*) AS n FROM t WHERE tag IS NOT NULL GROUP BY ALL
 
 def ad_payment_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Won-ad payments by province > city > app id with subtotals."""
-    wins = _log(spark, base).where(_is("iseffective", "isbilling", "iswin"))
+    wins = _log(spark, base, _is("iseffective", "isbilling", "iswin"))
     return (wins.rollup("provincename", "cityname", "appid")
             .agg(F.bit_count(F.grouping_id()).cast("int").alias("level"),
                  F.count(F.lit(1)).alias("wins"),
@@ -199,7 +200,7 @@ def ad_stratified_sample(spark: SparkSession, base: str, seed: int = 42,
 
 def ad_price_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count, moments, extremes and exact quartiles of won prices per client."""
-    wins = _log(spark, base).where(F.col("iswin") == 1).select("client", "winprice")
+    wins = _log(spark, base, F.col("iswin") == 1).select("client", "winprice")
     moments = wins.groupBy("client").agg(
         F.count(F.lit(1)).alias("n"), F.avg("winprice").alias("mean"),
         F.stddev_samp("winprice").alias("stddev_samp"), F.var_pop("winprice").alias("var_pop"),
@@ -294,7 +295,7 @@ def ad_area_top3_daily(spark: SparkSession, base: str, k: int = 3,
                        folder: str | None = None) -> DataFrame:
     """Live leaders: the k most clicked ads per day and area. Counts are
     streaming state; the ranking runs over the merged totals, and the
-    leaders are published as one JSON value per (day, area)."""
+    leaders are published as one JSON list per (day, area)."""
     folder = folder or run_folder(spark, "ad_area_top3_daily")
     totals = (_click_stream(spark, base)
               .groupBy(epoch_ms_day("ts").alias("day"), "area", "adorderid")
@@ -304,7 +305,7 @@ def ad_area_top3_daily(spark: SparkSession, base: str, k: int = 3,
                               [F.col("clicks").desc(), F.col("adorderid").asc()], k)
     from orchard.sources.serving import write_hash_entries
     write_hash_entries(leaders, f"{folder}/serving", key=F.col("day").cast("string"),
-                       field="area", value=F.struct("rank", "adorderid", "clicks"))
+                       field="area", value=F.struct("rank", "adorderid", "clicks"), collect=True, order="rank")
     return leaders.select("day", "area", "adorderid", "clicks", F.col("rank").cast("int"))
 
 
@@ -397,7 +398,7 @@ def ad_last_hour_trend(spark: SparkSession, base: str, now_ms: int | None = None
                        output: str | None = None) -> DataFrame:
     """Clicks per ad per minute over the 60 minutes ending with the minute of
     `now` (default: the latest click), published as one JSON series per ad."""
-    clicks = _log(spark, base).where(F.col("requestmode") == 3)
+    clicks = _log(spark, base, F.col("requestmode") == 3)
     now = F.lit(now_ms) if now_ms is not None else clicks.agg(F.max("ts")).scalar()
     end_minute = F.floor(now / 60000) * 60000
     minute = F.floor(F.col("ts") / 60000) * 60000
@@ -424,25 +425,38 @@ GROUP BY ALL
 """
 
 
-def _impressions_and_clicks(spark: SparkSession, base: str, delay: str):
-    imps = (_click_stream(spark, base, delay, mode=2).where(F.col("adorderid") != 0)
-            .select(F.col("log_id").alias("impression_id"), F.col("adorderid").alias("imp_ad"),
-                    F.col("ts").alias("impression_ts"), F.col("event_time").alias("imp_time")))
-    clicks = (_click_stream(spark, base, delay, mode=3).where(F.col("adorderid") != 0)
-              .select(F.col("log_id").alias("click_id"), F.col("adorderid").alias("click_ad"),
-                      F.col("ts").alias("click_ts"), F.col("event_time").alias("click_time")))
-    cond = ((F.col("imp_ad") == F.col("click_ad"))
-            & (F.col("click_time") >= F.col("imp_time"))
-            & (F.col("click_time") <= F.col("imp_time") + F.expr("INTERVAL 60 SECONDS")))
+def _with_minutes(impressions: DataFrame, clicks: DataFrame):
+    """Both sides with a minute as second key, and the join condition. A click
+    is listed under its own minute and the one before, so each impression at
+    most a minute older meets it exactly once, and a popular ad is spread over
+    as many keys as it has minutes."""
+    minute = F.floor(F.col("click_ts") / 60000)
+    imps = impressions.withColumn("imp_minute", F.floor(F.col("impression_ts") / 60000))
+    clicks = clicks.withColumn("click_minute", F.explode(F.array(minute, minute - 1)))
+    cond = ((F.col("imp_ad") == F.col("click_ad")) & (F.col("imp_minute") == F.col("click_minute"))
+            & (F.col("click_ts") >= F.col("impression_ts"))
+            & (F.col("click_ts") <= F.col("impression_ts") + 60000))
     return imps, clicks, cond
 
 
+def _impressions(stream: DataFrame) -> DataFrame:
+    return stream.where(F.col("adorderid") != 0).select(
+        F.col("log_id").alias("impression_id"), F.col("adorderid").alias("imp_ad"), F.col("ts").alias("impression_ts"))
+
+
+def _clicks(stream: DataFrame) -> DataFrame:
+    return stream.where(F.col("adorderid") != 0).select(
+        F.col("log_id").alias("click_id"), F.col("adorderid").alias("click_ad"), F.col("ts").alias("click_ts"))
+
+
 def ad_impression_click_join(spark: SparkSession, base: str, delay: str | None = LATE_DELAY,
                              folder: str | None = None) -> DataFrame:
     """Clicks matched to impressions of the same ad shown at most a minute
-    before, as a watermarked stream-stream join (state is kept for `delay`)."""
+    before, as a stream-stream join (with a `delay`, de-duplication forgets
+    what is older)."""
     folder = folder or run_folder(spark, "ad_impression_click_join")
-    imps, clicks, cond = _impressions_and_clicks(spark, base, delay)
+    imps, clicks, cond = _with_minutes(_impressions(_click_stream(spark, base, delay, mode=2)),
+                                       _clicks(_click_stream(spark, base, delay, mode=3)))
     pairs = imps.join(clicks, cond, "inner").select(*_pair_cols())
     run_available(pairs, f"{folder}/checkpoint", "append", sink_path=f"{folder}/pairs")
     return spark.read.parquet(f"{folder}/pairs")
@@ -461,24 +475,19 @@ FROM i JOIN c ON i.adorderid = c.adorderid AND c.ts >= i.ts AND c.ts <= i.ts + 6
 """
 
 
-def ad_impression_click_outer(spark: SparkSession, base: str, delay: str = JOIN_DELAY,
-                              folder: str | None = None) -> DataFrame:
-    """Impressions with the clicks that followed within a minute; impressions
-    without a click are emitted once the watermark closes their window, and
-    those still open when the input ends are closed by a final pass."""
+def ad_impression_click_outer(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Impressions with the clicks that followed within a minute, or with none.
+
+    Two streams land the distinct impressions and clicks, each exactly once; the
+    join reads what has landed, so a click counts however late it arrives."""
     folder = folder or run_folder(spark, "ad_impression_click_outer")
-    imps, clicks, cond = _impressions_and_clicks(spark, base, delay)
-    rows = imps.join(clicks, cond, "leftOuter").select(*_pair_cols())
-    run_available(rows, f"{folder}/checkpoint", "append", sink_path=f"{folder}/rows")
-    emitted = spark.read.parquet(f"{folder}/rows")
-    # End of input: impressions whose window never closed get their NULL row.
-    all_imps = (_log(spark, base).where((F.col("requestmode") == 2) & (F.col("adorderid") != 0))
-                .select(F.col("log_id").alias("impression_id"), "adorderid",
-                        F.col("ts").alias("impression_ts")))
-    pending = (all_imps.join(emitted.select("impression_id").distinct(), "impression_id", "left_anti")
-               .select("impression_id", F.lit(None).cast("bigint").alias("click_id"), "adorderid",
-                       "impression_ts", F.lit(None).cast("bigint").alias("click_ts")))
-    return emitted.unionByName(pending)
+    sides = []
+    for name, mode, side in (("impressions", 2, _impressions), ("clicks", 3, _clicks)):
+        rows = side(_click_stream(spark, base, mode=mode))
+        run_available(rows, f"{folder}/{name}-checkpoint", "append", sink_path=f"{folder}/{name}")
+        sides.append(spark.read.schema(rows.schema).parquet(f"{folder}/{name}"))
+    imps, clicks, cond = _with_minutes(*sides)
+    return imps.join(clicks, cond, "left").select(*_pair_cols())
 
 
 AD_IMPRESSION_CLICK_OUTER_SQL = """
@@ -547,7 +556,7 @@ def ad_click_bands(spark: SparkSession, base: str, bands=CLICK_BANDS) -> DataFra
     count (a ceiling lookup against a small band table)."""
     from orchard.operators.joins import ceiling_lookup
 
-    clicks = (_log(spark, base).where(F.col("requestmode") == 3)
+    clicks = (_log(spark, base, F.col("requestmode") == 3)
               .groupBy(epoch_ms_day("ts").alias("day"), "adorderid").agg(F.count(F.lit(1)).alias("clicks")))
     table = spark.createDataFrame([(int(b), str(label)) for b, label in bands], "bound long, band string")
     return ceiling_lookup(clicks, "clicks", table, "bound", "band").select("day", "adorderid", "clicks", "band")

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions.columns import ipv4_to_long
 from orchard.operators.sequences import sessions, top_k
 from orchard.session import run_folder
 from orchard.sources.serving import to_documents
@@ -238,7 +239,7 @@ def gateway_enrich(spark: SparkSession, base: str) -> DataFrame:
     where the sender left them out."""
     events = events_batch(spark, base, None, keep=["peer_ip", "forwarded_for", "received_at"])
     first_fwd = F.trim(F.substring_index(F.coalesce("forwarded_for", F.lit("")), ",", 1))
-    fwd_ok = first_fwd.rlike(r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$")
+    fwd_ok = ipv4_to_long(first_fwd).isNotNull()
     has_ip = F.col("user_ip").isNotNull()
     return events.select(
         *MESSAGE_KEY, "event_index",
@@ -307,7 +308,7 @@ def event_user_enrich(spark: SparkSession, base: str, blocked: Sequence[int] = (
     folder = folder or run_folder(spark, "event_user_enrich")
     uid = F.trim("user_id")
     events = (_event_stream(spark, base, delay)
-              .withColumn("user_id", F.when(uid.rlike("^[0-9]{1,18}$"), uid.cast("bigint"))))
+              .withColumn("user_id", F.when(uid.rlike("^[0-9]+$"), uid.try_cast("bigint"))))
     if blocked:
         events = events.where(F.col("user_id").isNull() | ~F.col("user_id").isin(*blocked))
     users = read_table(spark, base, "shop_users").select("user_id", "gender", "age", "city_id")
@@ -351,8 +352,8 @@ def user_log(spark: SparkSession, base: str) -> DataFrame:
     and an event time: user_id, event_ms, day, visit, spend."""
     events = events_batch(spark, base, None)
     kind = F.col("event")
-    return (events.where(F.col("crt_dtm").isNotNull() & F.col("user_id").rlike("^[0-9]{1,18}$")
-                         & kind.isin("view", "click", "purchase"))
+    return (events.where(F.col("crt_dtm").isNotNull() & F.col("user_id").rlike("^[0-9]+$")
+                         & F.col("user_id").try_cast("bigint").isNotNull() & kind.isin("view", "click", "purchase"))
             .select(F.col("user_id").cast("bigint").alias("user_id"), F.col("crt_dtm").alias("event_ms"),
                     F.to_date(F.timestamp_millis("crt_dtm")).alias("day"),
                     kind.isin("view", "click").cast("int").alias("visit"),
@@ -451,7 +452,7 @@ ulog AS (
          CAST(to_timestamp(crt_dtm / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS day,
          CASE WHEN event IN ('view', 'click') THEN 1 ELSE 0 END AS visit,
          CASE WHEN event = 'purchase' THEN CAST(coalesce(amount, 0) AS DECIMAL(14,2)) ELSE 0 END AS spend
-  FROM events WHERE crt_dtm IS NOT NULL AND regexp_full_match(user_id, '[0-9]{1,18}')
+  FROM events WHERE crt_dtm IS NOT NULL AND regexp_full_match(user_id, '[0-9]+') AND TRY_CAST(user_id AS BIGINT) IS NOT NULL
     AND event IN ('view', 'click', 'purchase'))
 """
 
@@ -487,10 +488,10 @@ GROUP BY ALL
 GATEWAY_ENRICH_SQL = EVENTS_SQL + """
 SELECT topic, kafka_partition, kafka_offset, event_index,
   CASE WHEN user_ip IS NOT NULL THEN user_ip
-       WHEN regexp_full_match(trim(split_part(coalesce(forwarded_for, ''), ',', 1)), '[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}')
+       WHEN regexp_full_match(trim(split_part(coalesce(forwarded_for, ''), ',', 1)), '((25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])[.]){3}(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])')
        THEN trim(split_part(forwarded_for, ',', 1)) ELSE peer_ip END AS client_ip,
   CASE WHEN user_ip IS NOT NULL THEN 'event'
-       WHEN regexp_full_match(trim(split_part(coalesce(forwarded_for, ''), ',', 1)), '[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}')
+       WHEN regexp_full_match(trim(split_part(coalesce(forwarded_for, ''), ',', 1)), '((25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])[.]){3}(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])')
        THEN 'forwarded' ELSE 'peer' END AS ip_source,
   coalesce(crt_dtm, epoch_ms(received_at)) AS event_ms,
   CASE WHEN crt_dtm IS NOT NULL THEN 'event' ELSE 'received' END AS ts_source
@@ -512,7 +513,7 @@ SELECT uuid, topic, kafka_partition, kafka_offset, event_index, user_id, event F
 """
 
 EVENT_USER_ENRICH_SQL = EVENTS_SQL + """,
-x AS (SELECT *, CASE WHEN regexp_full_match(trim(user_id), '[0-9]{1,18}') THEN CAST(trim(user_id) AS BIGINT) END AS uid FROM events)
+x AS (SELECT *, CASE WHEN regexp_full_match(trim(user_id), '[0-9]+') THEN TRY_CAST(trim(user_id) AS BIGINT) END AS uid FROM events)
 SELECT x.topic, x.kafka_partition, x.kafka_offset, x.event_index, x.uid AS user_id, x.event,
        u.gender, u.age, c.city_name, c.area
 FROM x LEFT JOIN shop_users u ON u.user_id = x.uid LEFT JOIN cities c ON c.city_id = u.city_id

@@ -153,28 +153,17 @@ ACCESS_LOG_CLEAN_SQL = _valid_sql(_LOCATE_SQL) + "SELECT " + ", ".join(_CLEAN_CO
 
 def access_log_validation(spark: SparkSession, base: str, max_ratio: float = 0.5,
                           output: str | None = None) -> DataFrame:
-    """Parse every line once into a staging area split by validity, count
-    valid and invalid lines from the staged files' row counts (Parquet
-    footers, no second parse), and publish the valid lines only if
-    invalid < max_ratio × valid."""
+    """Count valid and invalid lines, and write the parsed valid ones to
+    `output`/published only if invalid < max_ratio × valid. A further run into
+    the same folder replaces what the last one published."""
     output = output or run_folder(spark, "access_log_validation")
-    staged, published_dir = f"{output}/staged", f"{output}/published"
     parsed = parse_access_lines(read_table(spark, base, "access_lines"))
-    (parsed.select(F.when(F.col("valid"), "valid").otherwise("invalid").alias("state"),
-                   F.when(~F.col("valid"), F.col("line")).alias("line"), "reason",
-                   *[c for c in _CLEAN_COLS if c in parsed.columns])
-     .write.mode("overwrite").partitionBy("state").parquet(staged))
-    counts = {r["state"]: r["n"] for r in spark.read.parquet(staged).groupBy("state")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    valid, invalid = int(counts.get("valid", 0)), int(counts.get("invalid", 0))
-    published = invalid < max_ratio * valid
+    counts = parsed.agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid")).first()
+    published = counts["invalid"] < max_ratio * counts["valid"]
     if published:
-        jvm = spark.sparkContext._jvm
-        src = jvm.org.apache.hadoop.fs.Path(f"{staged}/state=valid")
-        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(src):
-            fs.rename(src, jvm.org.apache.hadoop.fs.Path(published_dir))
-    return spark.createDataFrame([(valid, invalid, published)],
+        (parsed.where("valid").select(*[c for c in _CLEAN_COLS if c in parsed.columns])
+         .write.mode("overwrite").parquet(f"{output}/published"))
+    return spark.createDataFrame([(counts["valid"], counts["invalid"], published)],
                                  "valid bigint, invalid bigint, published boolean")
 
 
@@ -258,7 +247,8 @@ def referrer_course_clicks(spark: SparkSession, base: str) -> DataFrame:
     """Daily clicks per course page, and per referring host and course page
     for referrers that are absolute http(s) URLs."""
     course = valid_lines(spark, base).where(F.col("content_type") == "course")
-    host = F.lower(F.try_parse_url(F.col("referrer"), F.lit("HOST")))
+    # A pattern, as URL parsers reject addresses that browsers do send.
+    host = F.lower(F.regexp_extract("referrer", r"^(?i)https?://(?:[^@/?#]*@)?([^:/?#]+)", 1))
     per_course = (course.groupBy("day", "content_id").agg(F.count(F.lit(1)).alias("clicks"))
                   .select(F.lit("course").alias("kind"), "day", F.lit(None).cast("string").alias("referrer_host"),
                           "content_id", "clicks"))

@@ -47,6 +47,7 @@ CASES = [
     ("ad_blacklist", ads.ad_blacklist, ads.AD_BLACKLIST_SQL, "ad_log"),
     ("ad_daily_pv_uv", ads.ad_daily_pv_uv, ads.AD_DAILY_PV_UV_SQL, "ad_log"),
     ("ad_impression_click_join", ads.ad_impression_click_join, ads.AD_IMPRESSION_CLICK_JOIN_SQL, "ad_log"),
+    ("ad_impression_click_outer", ads.ad_impression_click_outer, ads.AD_IMPRESSION_CLICK_OUTER_SQL, "ad_log"),
     ("event_hourly_counts", events.event_hourly_counts, events.EVENT_HOURLY_COUNTS_SQL, "event_envelopes"),
     ("cdc_replica", cdc.cdc_replica, cdc.CDC_REPLICA_SQL, "row_changes"),
     ("order_stream_totals", cdc.order_stream_totals, cdc.ORDER_STREAM_TOTALS_SQL, "row_changes"),
