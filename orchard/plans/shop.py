@@ -531,3 +531,46 @@ SELECT CAST(year(o_orderdate) AS INTEGER) AS year, count(*) AS orders,
        CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DECIMAL(20,2)) AS amount
 FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1
 """
+
+
+def visit_skew_profile(spark: SparkSession, base: str, partitions: str | None = None) -> DataFrame:
+    """Rows per shopper and the partitions they lie in, to see how a layout
+    spreads hot keys. Rows and shoppers per partition go to `partitions`."""
+    from orchard.operators.skew import skew_profile
+
+    partitions = partitions or run_folder(spark, "visit_skew_profile")
+    cells = skew_profile(read_table(spark, base, "visit_actions"), "user_id")
+    (cells.groupBy("partition").agg(F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"))
+     .write.mode("overwrite").parquet(partitions))
+    return cells.groupBy("user_id").agg(F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_partitions"),
+                                        F.max("rows").alias("top_rows"))
+
+
+def visit_habits(spark: SparkSession, base: str) -> DataFrame:
+    """Per profession: typical days between visits, hours stayed and hour of
+    arrival. Values are counted first, so each group has few rows."""
+    visits = user_visit_intervals(spark, base).join(
+        read_table(spark, base, "shop_users").select("user_id", "professional").dropDuplicates(["user_id"]), "user_id")
+    measures = F.array(F.struct(F.lit("gap_days").alias("measure"), F.expr("nullif(gap_days, 0)").alias("value")),
+                       *[F.struct(F.lit(m).alias("measure"), F.col(m).cast("bigint").alias("value"))
+                         for m in ("stay_hours", "in_hour")])
+    held = (visits.select("professional", F.explode(measures).alias("m")).where("m.value is not null")
+            .groupBy("professional", "m.measure", "m.value").agg(F.count(F.lit(1)).alias("held")))
+    upto = held.withColumn("upto", F.expr("sum(held) over (partition by professional, measure order by value)"))
+    upto = upto.withColumn("n", F.expr("sum(held) over (partition by professional, measure)"))
+    return (upto.groupBy("professional", "measure")
+            .agg(F.first("n").alias("n"), F.max_by("value", F.struct("held", -F.col("value"))).alias("mode"),
+                 F.min(F.when(F.col("upto") > F.floor(F.col("n") / 2), F.col("value"))).alias("median"),
+                 (F.sum(F.col("value") * F.col("held")) / F.first("n")).alias("mean"),
+                 F.min("value").alias("lowest"), F.max("value").alias("highest")))
+
+
+VISIT_HABITS_SQL = "WITH i AS (" + USER_VISIT_INTERVALS_SQL + """),
+m AS (SELECT professional, unnest(['gap_days', 'stay_hours', 'in_hour']) AS measure,
+             unnest([nullif(gap_days, 0), stay_hours, CAST(in_hour AS BIGINT)]) AS value FROM i JOIN shop_users USING (user_id))
+SELECT professional, measure, count(*) AS n, list_sort(list(value))[count(*) // 2 + 1] AS median, avg(value) AS mean,
+       min(value) AS lowest, max(value) AS highest,
+       (SELECT value FROM m k WHERE k.value IS NOT NULL AND k.measure = m.measure AND k.professional IS NOT DISTINCT FROM m.professional
+        GROUP BY value ORDER BY count(*) DESC, value LIMIT 1) AS mode
+FROM m WHERE value IS NOT NULL GROUP BY professional, measure
+"""
