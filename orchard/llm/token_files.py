@@ -23,8 +23,8 @@ from orchard.llm.text_blocks import WHITE_SPACE, SpanHasher, text_blocks
 from orchard.session import run_folder
 
 SCALE_BITS = 20
-LANES = 1024
-CHECKPOINT_STEPS = 512
+LANES = 2048
+CHECKPOINT_STEPS = 256
 BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
@@ -145,7 +145,9 @@ class WordTokenizer:
             begin[edge], last[edge - 1] = inside[edge], inside[edge - 1]
             starts, ends = np.flatnonzero(begin), np.flatnonzero(last) + 1
             h = self.hasher.load(data).of(starts, ends)
-            distinct, at, which = np.unique(h, return_index=True, return_inverse=True)
+            distinct, which = np.unique(h, return_inverse=True)
+            at = np.empty(len(distinct), np.int64)
+            at[which] = np.arange(len(h))  # any place where the word stands
             new = at[~np.isin(distinct, self.known, assume_unique=True)]
             if len(new):
                 raw = data.tobytes()
@@ -228,10 +230,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids").to_pylist():
-                own = np.bincount(_wide(ids))
-                total = np.pad(total, (0, max(0, len(own) - len(total))))
-                total[:len(own)] += own
+            own = np.bincount(np.concatenate([np.zeros(0, np.uint16), *map(_wide, batch.column("ids").to_pylist())]))
+            total = np.pad(total, (0, max(0, len(own) - len(total))))
+            total[:len(own)] += own
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["token", "seen"])
 
     (tokens.select("ids").mapInArrow(count, "token long, seen long")
