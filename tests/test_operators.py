@@ -111,7 +111,7 @@ def test_item_pair_stats_brute_force(spark):
     rows = {(u, i): float(rng.randint(1, 5)) for u in range(30) for i in rng.sample(range(25), rng.randint(1, 8))}
     rows.update({(999, i): 3.0 for i in range(25)})
     df = spark.createDataFrame([(u, i, r) for (u, i), r in rows.items()], "user_id long, item_id long, rating double")
-    got = {(r.item_i, r.item_j): r for r in similarity.item_pair_stats(df, users_per_block=4, item_chunks=3).collect()}
+    got = {(r.item_i, r.item_j): r for r in similarity.item_pair_stats(df, pairs_per_task=100).collect()}
     by_user = defaultdict(dict)
     for (u, i), r in rows.items():
         by_user[u][i] = r
@@ -138,15 +138,30 @@ def test_range_lookup_edges_and_gaps(spark):
     assert got == {9: None, 10: "a", 20: "a", 21: "b", 22: None, 70000: "c", 100000: "c", 140001: None, None: None}
 
 
-def test_recommend_dense_and_sparse_paths_agree(spark):
+def test_top_products_in_small_blocks(spark):
     rng = random.Random(11)
     rows = {(u, i): float(rng.randint(1, 5)) for u in range(40) for i in rng.sample(range(30), rng.randint(1, 6))}
-    ratings = spark.createDataFrame([(u, i, r) for (u, i), r in rows.items()], "user_id long, item_id long, rating double")
-    sims = spark.createDataFrame([(i, j, round(rng.random(), 3)) for i in range(30) for j in range(30)
-                                  if i != j and rng.random() < 0.3], "item_i long, item_j long, similarity double")
-    dense = {(r.user_id, r.rank): (r.item_id, round(r.score, 9)) for r in
-             similarity.recommend_by_similarity(ratings, sims, 3, users_per_block=8, items_per_chunk=7).collect()}
-    sparse = {(r.user_id, r.rank): (r.item_id, round(r.score, 9)) for r in
-              similarity.recommend_by_similarity(ratings, sims, 3, users_per_block=8, items_per_chunk=7,
-                                                 dense_cells=1).collect()}
-    assert dense == sparse and dense
+    sims = {(i, j): round(rng.random(), 3) for i in range(30) for j in range(30) if i != j and rng.random() < 0.3}
+    left = spark.createDataFrame([(*k, v) for k, v in rows.items()], "row long, mid long, value double")
+    right = spark.createDataFrame([(*k, v) for k, v in sims.items()], "mid long, col long, value double")
+    for own in ("mid", "row"):
+        got = {(r.row, r.rank): (r.col, round(r.score, 9)) for r in
+               similarity.top_products(left, right, 3, skip_own=own, side=7).collect()}
+        want = {}
+        for u in range(40):
+            scores = defaultdict(float)
+            for (v, i), r in rows.items():
+                for j in range(30):
+                    if v == u and (i, j) in sims and not ((u, j) in rows if own == "mid" else u == j):
+                        scores[j] += r * sims[i, j]
+            best = sorted(scores.items(), key=lambda x: (-round(x[1], 9), x[0]))[:3]
+            want.update({(u, n): (j, round(s, 9)) for n, (j, s) in enumerate(best, 1)})
+        assert got == want
+
+
+def test_heavy_user_is_spread_over_groups(spark):
+    from pyspark.sql import functions as F
+    heavy = spark.range(2000).select(F.lit(1).alias("user_id"), F.col("id").alias("item_id"), F.lit(2.0).alias("rating"))
+    got = similarity.item_pair_stats(heavy, pairs_per_task=50_000)
+    assert got.count() == 2000 * 1999
+    assert got.where("shared <> 1 or dot <> 4 or sq_i <> 4").count() == 0
