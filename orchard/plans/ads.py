@@ -17,6 +17,7 @@ from orchard.functions.columns import epoch_ms_day
 from orchard.operators.sequences import top_k_per_group
 from orchard.operators.stats import exact_quantiles
 from orchard.session import run_folder
+from orchard.sources.files import load_into_table
 from orchard.sources.tables import read_table
 from orchard.streaming.keyed_table import KeyedTable
 from orchard.streaming.runner import run_available, run_keyed_totals
@@ -73,11 +74,19 @@ _MEASURES_SQL = """
 _DEDUP_SQL = "WITH log AS (SELECT DISTINCT ON (log_id) * FROM ad_log)\n"
 
 
-def ad_delivery_report(spark: SparkSession, base: str) -> DataFrame:
-    """Nine delivery measures per province and city. Use
-    `orchard.sources.jdbc.write_jdbc(..., truncate=True)` to publish it into
-    a relational table whose definition must survive the reload."""
-    return _log(spark, base).groupBy("provincename", "cityname").agg(*delivery_measures())
+def ad_delivery_report(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Nine delivery measures per province and city, loaded into a catalog
+    table. An existing table is emptied first and keeps its definition; without
+    a name, a new table is made for this run. `orchard.sources.jdbc.write_jdbc(...,
+    truncate=True)` does the same for a table of a database server."""
+    report = _log(spark, base).groupBy("provincename", "cityname").agg(*delivery_measures())
+    folder = run_folder(spark, "ad_delivery_report")
+    table = table or "ad_delivery_" + folder[-12:]
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {table} (provincename STRING, cityname STRING, raw_requests BIGINT,
+        valid_requests BIGINT, ad_requests BIGINT, bids BIGINT, wins BIGINT, impressions BIGINT, clicks BIGINT,
+        cost DOUBLE, payment DOUBLE) USING parquet LOCATION '{folder}'""")
+    load_into_table(report, table, overwrite=True, dynamic=False)
+    return spark.table(table)
 
 
 AD_DELIVERY_REPORT_SQL = _DEDUP_SQL + f"SELECT provincename, cityname, {_MEASURES_SQL} FROM log GROUP BY ALL"
@@ -332,6 +341,7 @@ def ad_daily_pv_uv(spark: SparkSession, base: str, folder: str | None = None) ->
     daily = KeyedTable(spark, f"{folder}/daily", ["day", "adorderid"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         by_ip.upsert(batch, batch_id)
         touched = batch.select("day", "adorderid").distinct()
         current = by_ip.read()
@@ -339,6 +349,7 @@ def ad_daily_pv_uv(spark: SparkSession, base: str, folder: str | None = None) ->
                   .groupBy("day", "adorderid")
                   .agg(F.sum("pv").alias("pv"), F.count(F.lit(1)).alias("uv")))
         daily.upsert(totals, batch_id)
+        batch.unpersist()
 
     run_available(grain, f"{folder}/checkpoint", "update", handle)
     result = daily.read()
@@ -377,7 +388,7 @@ def ad_blacklist(spark: SparkSession, base: str, threshold: int = 100,
         clean.write.mode("overwrite").parquet(f"{folder}/clean_clicks/batch={batch_id}")
         delta = batch.groupBy("uid", "day", "adorderid").agg(F.count(F.lit(1)).alias("clicks"))
         counts.accumulate(delta, batch_id, ["clicks"])
-        blacklist.upsert(counts.read().where(F.col("clicks") >= threshold), batch_id)
+        blacklist.upsert(counts.read(only=delta).where(F.col("clicks") >= threshold), batch_id)
         batch.unpersist()
 
     run_available(clicks, f"{folder}/checkpoint", "append", handle)

@@ -198,9 +198,9 @@ def _member_texts(values: pd.Series) -> pd.Series:
 
 def route_cells(events: DataFrame) -> DataFrame:
     """Wide-column cells of unpacked events (with `value`, `received_at`):
-    table = topic, family 'cf', row key crt_dtm^user_id^device, one cell per
-    member with its value as written in the message; the latest message
-    wins for a repeated (row key, qualifier)."""
+    table = topic, row key crt_dtm^user_id^device, one cell per member with its
+    value as written in the message. `latest` holds the value and its place in
+    time; the latest message wins for a repeated (row key, qualifier)."""
     device = F.when(F.col("uuid").isNotNull() & (F.char_length("uuid") >= 5), F.col("uuid")) \
         .otherwise(F.col("user_ip"))
     row_key = F.concat_ws("^", F.col("crt_dtm").cast("string"),
@@ -215,23 +215,33 @@ def route_cells(events: DataFrame) -> DataFrame:
     missing_crt = events.where(absent).select(
         F.col("topic").alias("table_name"), row_key.alias("row_key"), order,
         F.lit("crt_dtm").alias("qualifier"), F.col("crt_dtm").cast("string").alias("value"))
-    return (cells.unionByName(missing_crt)
-            .groupBy("table_name", "row_key", "qualifier")
-            .agg(F.max_by("value", "_order").alias("value"))
-            .select("table_name", "row_key", F.lit("cf").alias("family"), "qualifier", "value"))
+    return (cells.unionByName(missing_crt).groupBy("table_name", "row_key", "qualifier")
+            .agg(F.max(F.struct("_order", "value")).alias("latest")))
 
 
-def envelope_cells(spark: SparkSession, base: str, now: int | None = None,
-                   output: str | None = None) -> DataFrame:
-    """Unpacked events routed to wide-column cells, written as one folder
-    per target table (topic)."""
+def envelope_cells(spark: SparkSession, base: str, now: int | None = None, delay: str | None = LATE_DELAY,
+                   folder: str | None = None) -> DataFrame:
+    """Stream unpacked events into wide-column cells (family 'cf'), one keyed
+    table per topic. A rerun into the same folder goes on where the last ended."""
     now = now if now is not None else now_ms()
-    events = events_batch(spark, base, now, keep=["received_at", "value"])
-    cells = route_cells(events)
-    output = output or run_folder(spark, "envelope_cells")
-    cells.write.mode("overwrite").partitionBy("table_name").parquet(output)
-    return (spark.read.schema("row_key string, family string, qualifier string, value string, table_name string")
-            .parquet(output).select("table_name", "row_key", "family", "qualifier", "value"))
+    folder = folder or run_folder(spark, "envelope_cells")
+    tables = {t: KeyedTable(spark, f"{folder}/{t}", ["row_key", "qualifier"]) for t in ALLOWED_TOPICS}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = explode_events(parse_messages(batch), F.lit(now).cast("bigint"), ["received_at", "value"])
+        cells = route_cells(events).persist()
+        for topic, table in tables.items():
+            table.combine(cells.where(F.col("table_name") == topic).drop("table_name"), batch_id,
+                          [F.max("latest").alias("latest")])
+        cells.unpersist()
+
+    run_available(_envelope_stream(spark, base, delay), f"{folder}/checkpoint", "append", handle)
+    out = spark.createDataFrame([], "table_name string, row_key string, family string, qualifier string, value string")
+    for topic, table in tables.items():
+        if (cells := table.read()) is not None:
+            out = out.unionByName(cells.select(F.lit(topic).alias("table_name"), "row_key", F.lit("cf").alias("family"),
+                                               "qualifier", F.col("latest.value").alias("value")))
+    return out
 
 
 def gateway_enrich(spark: SparkSession, base: str) -> DataFrame:

@@ -44,20 +44,22 @@ def _row_key():
 
 # ---------------------------------------------------------------- ingest
 
-def sensor_ingest_alerts(spark: SparkSession, base: str, below: float = 5.0, delay: str | None = LATE_DELAY,
-                         folder: str | None = None) -> DataFrame:
-    """Store every reading as cells under a device-and-time row key and, in
-    the same micro-batch, write readings with psi below `below` to an alert
-    output. Identical repeated rows are one reading."""
-    folder = folder or run_folder(spark, "sensor_ingest_alerts")
+def store_readings(spark: SparkSession, base: str, folder: str, below: float = 5.0,
+                   delay: str | None = LATE_DELAY) -> None:
+    """Stream readings into the cell store `folder`/cells, one cell per measure
+    under the device-and-time row key, and those with psi under `below` into
+    `folder`/alerts in the same micro-batch. Identical repeated rows are one
+    reading; different readings of one device and minute are versions of the
+    same cells. A later run goes on where the last one ended."""
     stream = drop_copies(table_stream(spark, base, "sensor_readings").withColumn("reading_time", reading_time()),
                          ["resid", "date", "time", *MEASURES], "reading_time", delay).withColumn("row_key", _row_key())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        cells = batch.select("row_key", F.explode(F.map_from_arrays(
-            F.array(*[F.lit(m) for m in MEASURES]),
-            F.array(*[F.col(m).cast("string") for m in MEASURES]))).alias("qualifier", "value"))
+        cells = batch.select("row_key", F.xxhash64(*MEASURES, *[F.col(m).isNull() for m in MEASURES]).alias("version"),
+                             F.explode(F.map_from_arrays(
+                                 F.array(*[F.lit(m) for m in MEASURES]),
+                                 F.array(*[F.col(m).cast("string") for m in MEASURES]))).alias("qualifier", "value"))
         cells.withColumn("family", F.lit("data")).write.mode("overwrite").parquet(
             f"{folder}/cells/batch={batch_id}")
         (batch.where(F.col("psi") < below).select("row_key", "resid", "reading_time", "psi")
@@ -65,6 +67,23 @@ def sensor_ingest_alerts(spark: SparkSession, base: str, below: float = 5.0, del
         batch.unpersist()
 
     run_available(stream, f"{folder}/checkpoint", "append", handle)
+
+
+def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of a cell store: resid, date, time and the measures."""
+    cells = spark.read.schema("row_key string, version long, qualifier string, value string").parquet(f"{folder}/cells")
+    readings = cells.groupBy("row_key", "version").agg(*[
+        F.max(F.when(F.col("qualifier") == m, F.col("value"))).cast("double").alias(m) for m in MEASURES])
+    parts = [F.regexp_extract("row_key", r"^(?s)(.*)_([^_ ]*) ([^_ ]*)$", i).alias(c)
+             for i, c in enumerate(("resid", "date", "time"), 1)]
+    return readings.select(*parts, *MEASURES)
+
+
+def sensor_ingest_alerts(spark: SparkSession, base: str, below: float = 5.0, delay: str | None = LATE_DELAY,
+                         folder: str | None = None) -> DataFrame:
+    """Store every reading as cells and return the low-pressure alerts."""
+    folder = folder or run_folder(spark, "sensor_ingest_alerts")
+    store_readings(spark, base, folder, below, delay)
     return spark.read.schema("row_key string, resid string, reading_time timestamp, psi double").parquet(
         f"{folder}/alerts").select("row_key", "resid", "reading_time", "psi")
 
@@ -76,17 +95,17 @@ FROM (SELECT DISTINCT * FROM sensor_readings) WHERE psi < 5.0
 """
 
 
-def sensor_daily_stats(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Max, min and mean of each measure per device and day over distinct
-    readings, written to a keyed table (resid, day)."""
-    readings = _readings(spark, base).distinct()
+def sensor_daily_stats(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Max, min and mean of each measure per device and day, from the readings
+    in the cell store and written to a second keyed table (resid, day)."""
+    folder = folder or run_folder(spark, "sensor_daily_stats")
+    store_readings(spark, base, folder)
     aggs = []
     for m in MEASURES:
         aggs += [F.max(m).alias(f"{m}_max"), F.min(m).alias(f"{m}_min"), F.avg(m).alias(f"{m}_avg")]
-    stats = readings.groupBy("resid", F.to_date(reading_time()).alias("day")).agg(*aggs)
-    output = output or run_folder(spark, "sensor_daily_stats")
-    stats.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    stats = stored_readings(spark, folder).groupBy("resid", F.to_date(reading_time()).alias("day")).agg(*aggs)
+    stats.write.mode("overwrite").parquet(f"{folder}/daily")
+    return spark.read.parquet(f"{folder}/daily")
 
 
 SENSOR_DAILY_STATS_SQL = "SELECT resid, CAST(strptime(date, '%-m/%-d/%y') AS DATE) AS day, " + ", ".join(

@@ -19,6 +19,7 @@ from orchard.operators.sequences import (dense_ids, next_value, prev_value, rank
                                          top_k_per_group)
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
+from orchard.streaming.steps import run_configured
 
 # Page flow whose consecutive steps the conversion report measures.
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
@@ -574,3 +575,33 @@ SELECT professional, measure, count(*) AS n, list_sort(list(value))[count(*) //
         GROUP BY value ORDER BY count(*) DESC, value LIMIT 1) AS mode
 FROM m WHERE value IS NOT NULL GROUP BY professional, measure
 """
+
+
+# The default configured job: actions with a clicked product per area and
+# channel, in windows of one hour that start every half hour.
+AREA_CHANNEL_JOB = {
+    "sources": ["visit_actions", "cities"],
+    "keys": [["city_id"]],
+    "steps": [
+        {"op": "add", "name": "channel", "expr": "'web'"},
+        {"op": "filter", "expr": "click_product_id <> -1"},
+        {"op": "select", "columns": ["cast(action_time AS timestamp) AS action_time", "area", "channel"]},
+        {"op": "count", "keys": ["area", "channel"], "name": "actions",
+         "window": {"column": "action_time", "size": "1 hour", "slide": "30 minutes"}},
+    ],
+}
+
+
+def configured_stream_counts(spark: SparkSession, base: str, job: dict | None = None,
+                             folder: str | None = None) -> DataFrame:
+    """A stream job whose sources, joins and steps come from a configuration."""
+    return run_configured(spark, base, job or AREA_CHANNEL_JOB, folder or run_folder(spark, "configured_stream"))
+
+
+CONFIGURED_STREAM_COUNTS_SQL = """
+WITH a AS (SELECT CAST(action_time AS TIMESTAMP) AS t, area FROM visit_actions JOIN cities USING (city_id)
+           WHERE click_product_id <> -1),
+w AS (SELECT time_bucket(INTERVAL 30 MINUTE, t) AS window_start, area FROM a
+      UNION ALL SELECT time_bucket(INTERVAL 30 MINUTE, t) - INTERVAL 30 MINUTE, area FROM a)
+SELECT window_start, area, 'web' AS channel, count(*) AS actions FROM w GROUP BY ALL
+"""

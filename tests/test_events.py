@@ -57,7 +57,7 @@ def test_cells_keep_numbers_as_written(spark):
     df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, value string, r long")
     df = df.withColumn("received_at", F.timestamp_seconds("r"))
     parsed = events.explode_events(events.parse_messages(df), F.lit(99).cast("bigint"), keep=["received_at", "value"])
-    cells = {r.qualifier: r.value for r in events.route_cells(parsed).collect()}
+    cells = {r.qualifier: r.latest.value for r in events.route_cells(parsed).collect()}
     assert cells == {"crt_dtm": "5", "user_id": "7", "uuid": "abcdef", "amount": "12.50", "x": '{"a":1.0e3}',
                      "flag": "true", "gone": None}
 

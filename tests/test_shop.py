@@ -17,6 +17,7 @@ CASES = [
     (shop.implicit_ratings, shop.IMPLICIT_RATINGS_SQL),
     (shop.user_null_fill, shop.USER_NULL_FILL_SQL),
     (shop.sql_load_export, shop.SQL_LOAD_EXPORT_SQL),
+    (shop.configured_stream_counts, shop.CONFIGURED_STREAM_COUNTS_SQL),
 ]
 
 
@@ -46,3 +47,10 @@ def test_page_conversion_known_values(spark):
 
 def test_annual_sales(spark, base, duck):
     assert_same_rows(shop.annual_sales(spark, base), duck, shop.ANNUAL_SALES_SQL)
+
+
+def test_unknown_step_fails_before_any_output(spark, base, tmp_path):
+    job = shop.AREA_CHANNEL_JOB | {"steps": [{"op": "explode"}, *shop.AREA_CHANNEL_JOB["steps"]]}
+    with pytest.raises(ValueError, match="unknown step"):
+        shop.configured_stream_counts(spark, base, job, folder=str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

@@ -62,6 +62,17 @@ def test_keyed_table_replay_changes_nothing(spark):
         [("a", 5), (None, 2), ("b", 1)], key=str)
 
 
+def test_keyed_table_writes_changed_keys_only(spark):
+    folder = tempfile.mkdtemp(prefix="keyed-")
+    table = KeyedTable(spark, folder, ["k"])
+    table.upsert(spark.createDataFrame([(i, 0) for i in range(50)], "k int, v int"), 0)
+    for batch in range(1, 18):
+        table.accumulate(spark.createDataFrame([(batch % 3, 1)], "k int, v int"), batch, ["v"])
+    sizes = [spark.read.parquet(f"{folder}/v={b:012d}").count() for b in range(18)]
+    assert sizes == [50] + [1] * 14 + [50] + [1] * 2  # the sixteenth batch holds the whole table
+    assert {r.k: r.v for r in table.read().collect()} == {i: {0: 5, 1: 6, 2: 6}.get(i, 0) for i in range(50)}
+
+
 def test_steps_chain_and_unknown_step(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, v string")
     b = spark.createDataFrame([(1, 10), (2, 20)], "id int, w int")

@@ -9,12 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.plans import ads, cdc, events, sensors, weblogs
+from orchard.plans import ads, cdc, events, news, sensors, weblogs
 from orchard.streaming.sources import MAX_FILES_CONF
 from conftest import assert_same_rows, data_dir
 
 TABLES = ["ad_log", "event_envelopes", "row_changes", "access_lines", "ip_ranges", "shop_users", "cities",
-          "sensor_readings"]
+          "sensor_readings", "news_articles"]
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,8 @@ CASES = [
     ("event_user_enrich", events.event_user_enrich, events.EVENT_USER_ENRICH_SQL, "event_envelopes"),
     ("cdc_normalize", cdc.cdc_normalize, cdc.CDC_NORMALIZE_SQL, "row_changes"),
     ("sensor_ingest_alerts", sensors.sensor_ingest_alerts, sensors.SENSOR_INGEST_ALERTS_SQL, "sensor_readings"),
+    ("sensor_daily_stats", sensors.sensor_daily_stats, sensors.SENSOR_DAILY_STATS_SQL, "sensor_readings"),
+    ("news_stream_topics", news.news_stream_topics, news.NEWS_STREAM_TOPICS_SQL, "news_articles"),
 ]
 
 
@@ -84,3 +86,11 @@ def test_envelope_unpack_replay(spark, duck, split_base):
     folder = tempfile.mkdtemp(prefix="unpack-")
     sql = events.envelope_unpack_sql(now)
     assert_same_rows(events.envelope_unpack(spark, split_base, now=now, folder=folder), duck, sql)
+
+
+def test_envelope_cells_replay(spark, split_base):
+    now = 1775000000000
+    folder = tempfile.mkdtemp(prefix="cells-")
+    whole = set(map(tuple, events.envelope_cells(spark, data_dir(), now=now).collect()))
+    assert whole
+    assert set(map(tuple, events.envelope_cells(spark, split_base, now=now, folder=folder).collect())) == whole
