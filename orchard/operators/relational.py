@@ -78,13 +78,12 @@ def argmax_rows(df: DataFrame, keys: Sequence[str], by: str, ties: str = "all")
     """Whole rows holding their group's maximum of `by`: every tied row, or
     with ties='one' the single row with the smallest remaining columns.
     A grouped maximum joined back, not a per-group sorted window."""
-    if ties == "one":
-        others = [c for c in df.columns if c not in keys]
-        best = df.groupBy(*keys).agg(F.max(F.struct(F.col(by), *[F.col(c) for c in others if c != by]))
-                                     .alias("_m"))
-        return best.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in others])
     top = df.groupBy(*keys).agg(F.max(by).alias("_max"))
-    return df.join(top, list(keys)).where(F.col(by) == F.col("_max")).drop("_max")
+    rows = df.join(top, list(keys)).where(F.col(by) == F.col("_max")).drop("_max")
+    if ties == "all":
+        return rows
+    others = [c for c in df.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row")).select(*keys, "_row.*")
 
 
 def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str,

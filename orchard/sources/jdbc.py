@@ -22,7 +22,8 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str,
 
 def value_predicates(column: str, values: Sequence, include_null: bool = False) -> list[str]:
     """One predicate per distinct value, optionally one for NULL."""
-    preds = [f"{column} = '{v}'" if isinstance(v, str) else f"{column} = {v}" for v in values]
+    preds = [f"{column} = {v}" if not isinstance(v, str) else "{} = '{}'".format(column, v.replace("'", "''"))
+             for v in values]
     if include_null:
         preds.append(f"{column} IS NULL")
     return preds
@@ -34,7 +35,10 @@ def range_predicates(column: str, bounds: Sequence[str]) -> list[str]:
 
 
 def bucket_predicates(column: str, buckets: int) -> list[str]:
-    return [f"MOD({column}, {buckets}) = {b}" for b in range(buckets)]
+    """One predicate per remainder; negative keys count as their distance above
+    a multiple, and rows without a key belong to the first bucket."""
+    rest = f"MOD(MOD({column}, {buckets}) + {buckets}, {buckets})"
+    return [f"{rest} = {b}" + (f" OR {column} IS NULL" if b == 0 else "") for b in range(buckets)]
 
 
 def read_jdbc_partitioned(spark: SparkSession, url: str, table: str, predicates: Sequence[str],

@@ -37,7 +37,6 @@ def test_jdbc_predicates():
     assert jdbc.value_predicates("k", ["a", 1], include_null=True) == ["k = 'a'", "k = 1", "k IS NULL"]
     assert jdbc.range_predicates("d", ["2026-03-01", "2026-03-02", "2026-03-03"]) == [
         "d >= '2026-03-01' AND d < '2026-03-02'", "d >= '2026-03-02' AND d < '2026-03-03'"]
-    assert jdbc.bucket_predicates("id", 2) == ["MOD(id, 2) = 0", "MOD(id, 2) = 1"]
 
 
 def test_windows_on_a_table(spark):
@@ -77,3 +76,18 @@ def test_command_line_runner(spark, base, tmp_path):
     main(["shop.category_area_pivot", base, out, "--format", "csv"])
     back = spark.read.options(header=True).csv(out)
     assert back.columns[0] == "category_id" and back.count() > 0
+
+
+def test_extract_predicates_cover_every_row_once():
+    import duckdb
+    from orchard.sources.jdbc import bucket_predicates, value_predicates
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT * FROM (VALUES (-7, 'a'), (0, 'it''s'), (5, 'b'), (NULL, NULL)) v(k, s)")
+    for predicates in (bucket_predicates("k", 3), value_predicates("s", ["a", "it's", "b"], include_null=True)):
+        assert sum(con.sql(f"SELECT count(*) FROM t WHERE {p}").fetchall()[0][0] for p in predicates) == 4
+
+
+def test_single_best_row_has_the_smallest_other_columns(spark):
+    from orchard.operators.relational import argmax_rows
+    df = spark.createDataFrame([("a", 2, "y"), ("a", 2, "x"), ("a", 1, "b")], "k string, v int, s string")
+    assert [tuple(r) for r in argmax_rows(df, ["k"], "v", ties="one").collect()] == [("a", 2, "x")]

@@ -37,7 +37,7 @@ def test_zip_first_last_argmax(spark):
     assert fl == {"g": (5, 9), "h": (None, None)}
     assert sorted(tuple(r) for r in R.argmax_rows(df.where("k = 'g'"), ["k"], "v").collect()) == \
         [("g", 2, 9), ("g", 3, 9)]
-    assert [tuple(r) for r in R.argmax_rows(df.where("k = 'g'"), ["k"], "v", ties="one").collect()] == [("g", 3, 9)]
+    assert [tuple(r) for r in R.argmax_rows(df.where("k = 'g'"), ["k"], "v", ties="one").collect()] == [("g", 2, 9)]
 
 
 def test_forward_fill_running_total_lag_lead(spark):
