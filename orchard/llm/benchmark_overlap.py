@@ -1,62 +1,150 @@
-"""Benchmark items inside documents, also where words were changed.
+"""Benchmark items inside documents, also where characters were changed.
 
-The CGK embedding turns edit distance into Hamming distance: a random walk reads
-a sequence and at each step either stays on a word or moves on, as a random bit
-of that word says. Where two sequences agree, their walks agree, and after an
-edit they soon fall into step again. Sampling a few steps of the walk is then a
-locality-sensitive hash; several walks raise the recall.
+A window of a dozen characters is sampled at a few of its places, in several
+patterns; a pattern that misses all edits gives a document and an item the same
+key. Patterns are tried at every character, so typos in many words leave enough
+of them whole. The number of places sampled follows from an item's length and
+the edits accepted.
 
-Walks start at every few words of a document and at every word of an item, so
-some pair of starts always lines up. Each candidate is checked with the exact
-edit distance between the item and the best-fitting stretch of the document.
+Candidates pass a bit-parallel edit distance over a piece of the item, many at a
+time. The rest are checked with the exact edit distance between the item and the
+best-fitting stretch of the document.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.text_blocks import LOWER, NOT_LETTER, SpanHasher, mix, text_blocks, word_spans
+from orchard.llm.text_blocks import LOWER, text_blocks
 
-#: Items looked for in one pass over the documents; more take further passes.
-ITEMS_PER_PASS = 20_000
+#: Bytes of items looked for in one pass over the documents; more take further passes.
+BYTES_PER_PASS = 500_000
+#: Bytes that a pattern spans; five bits of each fit one 64-bit number.
+SPAN = 12
+#: Patterns tried for each number of places sampled.
+PATTERNS = 8
+#: The places sampled: fewer hit too often, more miss too many changed items.
+FEWEST, MOST = 5, 10
+#: Windows without an edit that an item should have on average for each pattern.
+WHOLE_WINDOWS = 9
+#: Bytes of an item that the first distance covers, and the step between pieces.
+PIECE, STEP = 64, 32
+#: How much denser than in the whole item edits may lie in the piece around a hit.
+DENSER = 1.7
+#: Windows and candidates handled together, so that they stay in the cache.
+CHUNK = 1 << 15
+#: From here on (Thai, and later Chinese and Japanese) words are written without spaces.
+UNSPACED = "฀"
 
+#: Everything in ASCII but letters; bytes of other characters count as letters.
+_SEPARATOR = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
-@dataclass(frozen=True)
-class Walk:
-    """Windows for items of at least `words` words: a start every `stride`
-    words of a document, `steps` steps, one of each `every` sampled."""
 
-    words: int
-    stride: int
-    steps: int
-    every: int
+def plain_text(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of texts in lower case, with one space for whatever
+    lies between letters and digits."""
+    apart = _SEPARATOR[data]
+    keep = np.ones(len(data), bool)
+    keep[1:] = ~(apart[1:] & apart[:-1])
+    kept = np.concatenate([[0], np.cumsum(keep)])
+    return np.where(apart, np.uint8(32), LOWER[data])[keep], kept[offsets]
 
 
-WALKS = (Walk(14, 4, 20, 5), Walk(4, 1, 6, 2))
+def places_sampled(length: int, most_edits: float) -> int:
+    """How many places of a window to sample for items of `length` bytes."""
+    if most_edits <= 0:
+        return MOST
+    windows = max(1, length - SPAN + 1) / WHOLE_WINDOWS
+    return min(MOST, max(FEWEST, int(math.log(windows) / -math.log(1 - min(most_edits, 0.99)))))
 
 
-def walk_hashes(words: np.ndarray, ends: np.ndarray, starts: np.ndarray, walk: Walk, seed: int) -> np.ndarray:
-    """Hash of the sampled steps of each walk. `words` are word hashes, `starts`
-    the places where walks begin and `ends` where their sequences end; a walk
-    that runs off its sequence reads blanks."""
-    rng = np.random.default_rng((seed, walk.steps))
-    sampled = {int(rng.integers(lo, lo + walk.every)) for lo in range(0, walk.steps, walk.every)}
-    coins = np.append(mix(words + np.uint64(seed * 2 + 1)), np.uint64(0))
-    padded = np.append(words, np.uint64(0))
-    at = starts.copy()
-    out = np.full(len(starts), seed + 1, np.uint64)
-    for step in range(max(sampled) + 1):
-        place = np.where(at < ends, at, len(words))
-        if step in sampled:
-            out = mix(out * np.uint64(0x9E3779B97F4A7C15) + padded[place])
-        at += ((coins[place] >> np.uint64(step)) & np.uint64(1)).astype(at.dtype)
-    return out
+def patterns(places: int) -> list[np.uint64]:
+    """Masks that sample so many places of a window: one without gaps, which
+    inserted and lost characters spare most often, and others spread out. Equal
+    runs are common in unlike texts, so that one has a place more."""
+    every = list(combinations(range(1, SPAN), places - 1))
+    chosen = np.random.default_rng(places).permutation(np.arange(1, len(every)))[:PATTERNS - 1]
+    return [_mask(range(places + 1)), *(_mask((0, *every[i])) for i in chosen)]
+
+
+def _mask(places: tuple[int, ...] | range) -> np.uint64:
+    return np.uint64(sum(31 << 5 * p for p in places))
+
+
+def windows(data: np.ndarray) -> np.ndarray:
+    """The window that begins at each byte, five bits a byte; blanks follow the
+    last."""
+    one = np.concatenate([data & np.uint8(31), np.zeros(SPAN, np.uint8)]).astype(np.uint64)
+    two = one[:-1] | one[1:] << np.uint64(5)
+    four = two[:-2] | two[2:] << np.uint64(10)
+    eight = four[:-4] | four[4:] << np.uint64(20)
+    return (eight[:len(data)] | four[8:8 + len(data)] << np.uint64(40))
+
+
+class Keys:
+    """The places of items where a pattern's key occurs."""
+
+    def __init__(self, mask: np.uint64, found: np.ndarray, at: np.ndarray) -> None:
+        keys = (found & mask) * _ODD
+        order = np.argsort(keys)
+        self.mask, self.keys, self.at = mask, keys[order], at[order]
+        bits = min(23, max(16, len(keys).bit_length() + 6))
+        self.shift = np.uint64(64 - bits)
+        self.known = np.zeros(1 << bits, bool)
+        self.known[keys >> self.shift] = True
+
+    def find(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a window's number and a place in the items."""
+        keys = (found & self.mask) * _ODD
+        some = np.flatnonzero(self.known.take((keys >> self.shift).view(np.int64)))
+        keys = keys[some]
+        lo = np.searchsorted(self.keys, keys)
+        same = self.keys[np.minimum(lo, len(self.keys) - 1)] == keys
+        some, lo = some[same], lo[same]
+        each = np.searchsorted(self.keys, keys[same], "right") - lo
+        entry = np.arange(each.sum()) + np.repeat(lo - (np.cumsum(each) - each), each)
+        return np.repeat(some, each), self.at[entry]
+
+
+def piece_distances(masks: np.ndarray, piece: np.ndarray, length: np.ndarray, data: np.ndarray, starts: np.ndarray,
+                    steps: int) -> np.ndarray:
+    """Least edit distance between each piece and any stretch of the `steps`
+    bytes from its start on. `masks` has a row per piece: for each five-bit
+    code, the places where the piece has it."""
+    one, top = np.uint64(1), (length - 1).astype(np.uint64)
+    up, down = np.full(len(starts), ~np.uint64(0)), np.zeros(len(starts), np.uint64)
+    score = length.astype(np.int64)
+    least = score.copy()
+    table, row = masks.ravel(), piece * 32
+    for step in range(steps):
+        same = table.take(row + (data.take(starts + step, mode="clip") & 31))
+        flat = (((same & up) + up) ^ up) | same
+        right_up, right_down = down | ~(flat | up), up & flat
+        score += (right_up >> top & one).view(np.int64) - (right_down >> top & one).view(np.int64)
+        np.minimum(least, score, out=least)
+        right_up, right_down, same = right_up << one, right_down << one, same | down
+        up, down = right_down | ~(same | right_up), right_up & same
+    return least
+
+
+def holds_phrase(text: str, phrase: str) -> bool:
+    """Whether a text has the phrase as words of its own; in scripts without
+    spaces, anywhere."""
+    at = text.find(phrase)
+    while at >= 0:
+        edges = ((text[at - 1:at], phrase[0]), (phrase[-1], text[at + len(phrase):at + len(phrase) + 1]))
+        if not any(a.strip() and b.strip() and max(a, b) < UNSPACED for a, b in edges):
+            return True
+        at = text.find(phrase, at + 1)
+    return False
 
 
 def best_fit(item: str, text: str) -> int:
@@ -70,99 +158,157 @@ def best_fit(item: str, text: str) -> int:
     whole, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, score = whole, 0, len(item)
     least = score
-    for c in text:
-        same = masks.get(c, 0)
+    for same in [masks.get(c, 0) for c in text]:
         flat = (((same & up) + up) ^ up) | same | down
         right_up, right_down = down | (~(flat | up) & whole), up & flat
         score += bool(right_up & top) - bool(right_down & top)
-        least = min(least, score)
+        if score < least:
+            least = score
         right_up, right_down = right_up << 1 & whole, right_down << 1 & whole
         up, down = right_down | (~((same | down) | right_up) & whole), right_up & (same | down)
     return least
 
 
-def find_items(docs: DataFrame, items: DataFrame, most_edits: float = 0.2, walks: int = 6) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, most_edits: float = 0.2) -> DataFrame:
     """One row per document and item that it holds: doc_id, item_id, ``edits``,
     the edit distance in characters, and ``similarity``, one less the edits'
     share of the item.
 
-    Texts count as their letter runs, A-Z in lower case, with single spaces. An
-    item is found where at most ``most_edits`` of its characters must be edited.
-    With ``walks`` independent walks, over 99 % of the items with a tenth of their
-    words changed become candidates. Items of fewer than four words are too
-    short to identify a text and are left out, as are missing texts. Repeated
-    documents and items keep rows of their own.
+    Texts count as their letters and digits, A-Z in lower case, with single
+    spaces for all between. An item is found where at most ``most_edits`` of its
+    characters must be edited. With a fifth of the characters edited at random
+    places, over 99 % of items of 80 characters are found if characters were
+    replaced, and about 98 % if some were also inserted or lost. Items shorter
+    than a window are found as exact phrases. Missing texts and items without a letter or digit
+    are left out. Repeated documents and items keep rows of their own.
     """
     found = None
     known = items.where(F.col("text").isNotNull()).select("item_id", "text")
-    passes = max(1, -(-known.count() // ITEMS_PER_PASS))
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = max(1, -(-size // BYTES_PER_PASS))
     for part in range(passes):
         # A part of the items, of a size that every task can hold.
         own = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).toArrow()
-        more = _find(docs, own, items.schema["item_id"].dataType.simpleString(), most_edits, walks)
+        more = _find(docs, own, items.schema["item_id"].dataType.simpleString(), most_edits)
         found = more if found is None else found.unionByName(more)
     return found
 
 
-def _find(docs: DataFrame, items: pa.Table, item_kind: str, most_edits: float, walks: int) -> DataFrame:
-    texts, keys = [], {w: ([], [], []) for w in WALKS}
-    ids = items["item_id"].combine_chunks()
-    hasher = SpanHasher()
+class Items:
+    """Items ready to be looked for in blocks of plain text."""
+
+    def __init__(self, texts: list[str], most_edits: float) -> None:
+        self.texts = texts
+        raw = [t.encode() for t in texts]
+        self.size = np.array([len(r) for r in raw], np.int64)
+        self.base = np.cumsum(self.size) - self.size
+        self.exact = self.size < SPAN
+        letters = np.array([max(1, len(t)) for t in texts], np.int64)
+        #: Bytes that the accepted edits can touch.
+        widest = np.array([max((len(c.encode()) for c in set(t)), default=1) for t in texts], np.int64)
+        self.reach = (np.floor(most_edits * letters) * widest).astype(np.int64)
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        self.owner = np.repeat(np.arange(len(raw)), self.size)
+        self.offset = np.arange(len(data)) - self.base[self.owner]
+        found, groups = windows(data), {}
+        for i, n in enumerate(self.size.tolist()):
+            if n >= SPAN:
+                group = (_mask(range(n)),) if n < SPAN else tuple(patterns(places_sampled(n, most_edits)))
+                groups.setdefault(group, []).append(
+                    self.base[i] + np.arange(1 if n < SPAN else n - SPAN + 1))
+        self.keys = [Keys(mask, found[at], at) for group, parts in groups.items()
+                     for at in [np.concatenate(parts)] for mask in group]
+        # Overlapping pieces of each item, then what whole pieces leave over;
+        # and where each piece has which character.
+        self.pieces = np.maximum(1, -(-(self.size - PIECE) // STEP) + 1)
+        self.first = np.cumsum(self.pieces + 1) - self.pieces - 1
+        owner = np.repeat(np.arange(len(raw)), self.pieces + 1)
+        number, size = np.arange(len(owner)) - self.first[owner], self.size[owner]
+        rest = number == self.pieces[owner]
+        self.begin = np.where(rest, size // PIECE * PIECE, np.minimum(number * STEP, np.maximum(0, size - PIECE)))
+        self.length = np.where(rest, size % PIECE, np.minimum(size, PIECE))
+        self.masks = np.zeros((len(owner), 32), np.uint64)
+        for j in range(PIECE):
+            has = np.flatnonzero(self.length > j)
+            code = data[self.base[owner[has]] + self.begin[has] + j] & 31
+            self.masks[has, code] |= np.uint64(1 << j)
+        self.allowed = np.where(self.size[owner] <= PIECE, self.reach[owner],
+                                np.ceil(DENSER * self.reach[owner] * self.length / np.maximum(1, self.size[owner]))).astype(np.int64)
+
+    def candidates(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows of (text, item, first, last): where in the data an item may begin."""
+        found, hits = windows(data), []
+        for lo in range(0, len(data), CHUNK):
+            for keys in self.keys:
+                place, at = keys.find(found[lo:lo + CHUNK])
+                i = self.owner[at]
+                piece = self.first[i] + np.clip((self.offset[at] - (PIECE - SPAN - STEP) // 2) // STEP, 0, self.pieces[i] - 1)
+                # The places where a piece may begin, in steps of eight bytes.
+                hits.append(np.unique(piece << 40 | (place + lo - self.offset[at] + self.begin[piece] + (1 << 32)) >> 3))
+        hits = np.unique(np.concatenate(hits)) if hits else np.zeros(0, np.int64)
+        piece, start = hits >> 40, ((hits & ((1 << 40) - 1)) << 3) - (1 << 32)
+        i = np.searchsorted(self.first, piece, "right") - 1
+        near = self.exact[i] | (self._distances(data, piece, start, self.allowed[piece] // 2) <= self.allowed[piece])
+        piece, start, i = piece[near], start[near], i[near]
+        row = np.searchsorted(offsets, np.clip(start + self.length[piece] // 2, 0, len(data) - 1), "right") - 1
+        row, i, begin = np.unique(np.column_stack([row, i, (start - self.begin[piece]) >> 5 << 5]), axis=0).T
+        # Edits of pieces that do not overlap add up to no more than the item's.
+        edits = np.zeros(len(i), np.int64)
+        for part in range(int(self.size[i].max(initial=0)) // PIECE + 1):
+            whole = self.size[i] // PIECE
+            some = np.flatnonzero(~self.exact[i] & (edits <= self.reach[i])
+                                  & ((part < whole) | (part == whole) & (self.size[i] % PIECE > 0)))
+            own = i[some]
+            piece = self.first[own] + np.where(part < whole[some], part * (PIECE // STEP), self.pieces[own])
+            edits[some] += self._distances(data, piece, begin[some] + self.begin[piece], self.reach[own] + 32)
+        near = edits <= self.reach[i]
+        row, i, begin = row[near], i[near], begin[near]
+        # Neighbouring begins are one stretch.
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (np.diff(row) != 0) | (np.diff(i) != 0) | (np.diff(begin) > PIECE)
+        return np.column_stack([row[new[:-1]], i[new[:-1]], begin[new[:-1]], begin[new[1:]]])
+
+    def _distances(self, data: np.ndarray, piece: np.ndarray, start: np.ndarray, slack: np.ndarray) -> np.ndarray:
+        """Edits of pieces that begin within `slack` bytes of their start."""
+        out = np.zeros(len(piece), np.int64)
+        order = np.argsort(slack, kind="stable")
+        for lo in range(0, len(piece), CHUNK // 4):
+            some = order[lo:lo + CHUNK // 4]
+            p, most = piece[some], int(slack[some].max())
+            out[some] = piece_distances(self.masks, p, self.length[p], data, start[some] - most, PIECE + 8 + 2 * most)
+        return out
+
+    def search(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
+        """The least edits by (text, item)."""
+        least: dict[tuple[int, int], int] = {}
+        raw = data.tobytes()
+        for r, i, at, last in self.candidates(data, offsets).tolist():
+            if least.get((r, i)) == 0:
+                continue
+            slack = int(self.reach[i]) + 32
+            a, b = max(at - slack, int(offsets[r])), min(last + int(self.size[i]) + slack, int(offsets[r + 1]))
+            near = raw[a:b].decode(errors="ignore")
+            if self.exact[i]:
+                if holds_phrase(near, self.texts[i]):
+                    least[r, i] = 0
+            else:
+                least[r, i] = min(best_fit(self.texts[i], near), least.get((r, i), len(self.texts[i])))
+        return least
+
+
+def _find(docs: DataFrame, items: pa.Table, item_kind: str, most_edits: float) -> DataFrame:
+    ids, texts = items["item_id"].combine_chunks(), []
     for first, end, data, offsets in text_blocks(items["text"].combine_chunks(), 1 << 60):
-        starts, ends, row = word_spans(data, offsets, NOT_LETTER)
-        h, raw = hasher.load(data).of(starts, ends), LOWER[data].tobytes()
-        size = np.bincount(row, minlength=end - first)
-        base = np.cumsum(size) - size
-        for i in range(end - first):
-            texts.append(" ".join(raw[starts[j]:ends[j]].decode() for j in range(base[i], base[i] + size[i])))
-        for w, (hashes, owner, offset) in keys.items():
-            shorter = [x.words for x in WALKS if x.words > w.words]
-            for i in np.flatnonzero((size >= w.words) & (size < min(shorter, default=1 << 60))).tolist():
-                begin = np.arange(max(w.stride, size[i] - w.words + 1)) + base[i]
-                for seed in range(walks):
-                    hashes.append(walk_hashes(h, np.full(len(begin), base[i] + size[i]), begin, w, seed))
-                    owner.append(np.full(len(begin), i))
-                    offset.append(begin - base[i])
-    tables = []
-    for w, parts in keys.items():
-        if parts[0]:
-            h, owner, offset = map(np.concatenate, parts)
-            order = np.argsort(h)
-            tables.append((w, h[order], owner[order], offset[order]))
-    length = np.array([t.count(" ") + 1 for t in texts])
+        data, offsets = plain_text(data, offsets)
+        raw = data.tobytes()
+        texts += [raw[a:b].decode().strip(" ") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher()
+        known = Items(texts, most_edits)
         for batch in batches:
             rows, which, edits = [], [], []
-            for first, end, data, offsets in text_blocks(batch["text"]):
-                starts, ends, row = word_spans(data, offsets, NOT_LETTER)
-                h = hasher.load(data).of(starts, ends)
-                size = np.bincount(row, minlength=end - first)
-                base = np.cumsum(size) - size
-                close = (base + size)[row]
-                hits = []
-                for w, known, owner, offset in tables:
-                    begin = np.flatnonzero((np.arange(len(h)) - base[row]) % w.stride == 0)
-                    for seed in range(walks):
-                        own = walk_hashes(h, close[begin], begin, w, seed)
-                        lo = np.searchsorted(known, own)
-                        some = np.flatnonzero(known[np.minimum(lo, len(known) - 1)] == own)
-                        lo, hi = lo[some], np.searchsorted(known, own[some], "right")
-                        each = hi - lo
-                        entry = np.arange(each.sum()) + np.repeat(lo - (np.cumsum(each) - each), each)
-                        place = np.repeat(begin[some], each)
-                        hits.append(np.column_stack([row[place], owner[entry], place - offset[entry]]))
-                raw, least = None, {}
-                for r, i, at in np.unique(np.concatenate(hits), axis=0).tolist() if hits else []:
-                    if least.get((r, i)) == 0:
-                        continue
-                    raw = raw or LOWER[data].tobytes()
-                    slack = 2 + int(length[i] * most_edits)
-                    a, b = max(at - slack, base[r]), min(at + length[i] + slack, base[r] + size[r])
-                    near = " ".join(raw[s:e].decode() for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist()))
-                    least[r, i] = min(best_fit(texts[i], near), least.get((r, i), len(texts[i])))
-                for (r, i), n in least.items():
+            for first, _, data, offsets in text_blocks(batch["text"]):
+                for (r, i), n in known.search(*plain_text(data, offsets)).items():
                     if n <= most_edits * len(texts[i]):
                         rows.append(first + r), which.append(i), edits.append(n)
             yield pa.RecordBatch.from_arrays(

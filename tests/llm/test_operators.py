@@ -216,6 +216,26 @@ def test_items_are_found_exactly_and_with_edits(spark):
     assert benchmark_overlap.find_items(documents(spark, texts), known.limit(0)).count() == 0
 
 
+def test_items_with_all_accepted_edits_are_found(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(3000)]
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(15, 20))) for _ in range(150)]
+
+    def misspelt(item):  # typos made up for the test: one in every second word
+        return " ".join(w if i % 2 else w[:1] + "#é"[i % 4 // 2].replace("#", "q") + w[2:] for i, w in enumerate(item.split()))
+
+    def scattered(item):
+        places = set(rng.sample(range(len(item)), int(0.19 * len(item))))
+        return "".join(rng.choice("abcdefgh") if i in places else c for i, c in enumerate(item))
+
+    texts = [" ".join(rng.choices(vocabulary, k=40)) + " " + change(item) + " " + " ".join(rng.choices(vocabulary, k=40))
+             for change in (misspelt, scattered) for item in items]
+    known = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlap.find_items(documents(spark, texts), known).collect()}
+    truth = {(i, i % len(items)) for i in range(len(texts))}
+    assert got <= truth and len(truth - got) <= 3
+
+
 def test_best_fit_equals_the_full_dynamic_programme():
     rng = random.Random(1)
     for _ in range(300):
