@@ -43,8 +43,8 @@ CHUNK = 1 << 15
 #: From here on (Thai, and later Chinese and Japanese) words are written without spaces.
 UNSPACED = "฀"
 
-#: Everything in ASCII but letters; bytes of other characters count as letters.
-_SEPARATOR = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+#: Everything in ASCII but letters and digits; bytes of other characters count as letters.
+_SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -212,7 +212,7 @@ class Items:
         self.offset = np.arange(len(data)) - self.base[self.owner]
         found, groups = windows(data), {}
         for i, n in enumerate(self.size.tolist()):
-            if n >= SPAN:
+            if n:
                 group = (_mask(range(n)),) if n < SPAN else tuple(patterns(places_sampled(n, most_edits)))
                 groups.setdefault(group, []).append(
                     self.base[i] + np.arange(1 if n < SPAN else n - SPAN + 1))

@@ -236,6 +236,15 @@ def test_items_with_all_accepted_edits_are_found(spark):
     assert got <= truth and len(truth - got) <= 3
 
 
+def test_short_items_digits_and_unspaced_scripts_are_found(spark):
+    items = ["What is 3847 + 2931?", "数学题目：一个长方形的长是八厘米，宽是五厘米，面积是多少平方厘米？", "Who am I?", "2+2", "北京", "?!", "ภาษาไทยเขียนติดกัน"]
+    texts = ["Q: what is 3847 + 2931? A: 6778", "前言。数学题目：一个长方形的长是九厘米，宽是五厘米，面积是多少平方厘米？答案", "He asked: who am I?",
+             "so 2 + 2 is 4", "我在北京工作", "who am in 12+23 ?!", "นี่คือภาษาไทยเขียนติดกันนะ", "What is 1111 + 5555?"]
+    known = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.edits for r in benchmark_overlap.find_items(documents(spark, texts), known).collect()}
+    assert got == {(0, 0): 0, (1, 1): 1, (2, 2): 0, (3, 3): 0, (4, 4): 0, (6, 6): 0}
+
+
 def test_best_fit_equals_the_full_dynamic_programme():
     rng = random.Random(1)
     for _ in range(300):
