@@ -17,30 +17,40 @@ from orchard.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
-    scored = toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scored.where("score >= 0.5").select("doc_id"))
+    rows = _numbered(spark, docs)
+    scored = toxicity.score_toxicity(rows, read_table(spark, sf_dir, "labels"), row_id="_row")
+    return _without(rows, scored.where("score >= 0.5"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    linked = similar_sets.link_similar(docs, words=5, similarity=(8, 10))
-    return _without(docs, linked.where("doc_id > component_id").select("doc_id")).dropDuplicates(["doc_id"])
+    """One document, that with the smallest id, of each group of near copies.
+    Documents without words are copies only where whole rows are equal."""
+    rows = _numbered(spark, docs)
+    linked = similar_sets.link_similar(_by_row(rows), words=5, similarity=(8, 10)).withColumnRenamed("doc_id", "_row")
+    known = rows.select("_row", "doc_id", F.xxhash64(*docs.columns).alias("_equal"))
+    first = (linked.join(known, "_row")
+             .groupBy((F.col("n_shingles") > 0).alias("_words"),
+                      F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_equal")).alias("_group"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, benchmark_overlap.find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id"))
+    rows = _numbered(spark, docs)
+    return _without(rows, benchmark_overlap.find_items(_by_row(rows), read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; the repetitions are rows of
     their own, and a document taken only in part is kept whole."""
-    measured = mixing.measure_documents(docs.withColumn("sources", F.array("source")))
+    rows = _numbered(spark, docs)
+    measured = mixing.measure_documents(rows.withColumn("sources", F.array("source")), row_id="_row")
     targets = mixing.source_targets(measured)
     mixed = mixing.mix_sources(measured, {s: round(t) for s, (_, t) in targets.items()})
-    times = mixed.select("doc_id", F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size")))
+    times = mixed.select(F.col("doc_id").alias("_row"), F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size")))
                          .otherwise(1).cast("int").alias("_times")).where("_times > 0")
-    return docs.join(times, "doc_id").withColumn(
+    return rows.join(times, "_row").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
@@ -49,9 +59,22 @@ def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return sharding.assign_shards(docs, shards=24)
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows of docs but those with these ids; rows without an id stay."""
-    return docs.join(ids.distinct(), "doc_id", "left_anti")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of its own for every row, since ids may be
+    missing or repeated; written, so that all readers see the same numbers."""
+    folder = run_folder(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts under their row numbers."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """All rows but those whose numbers are the doc_id of a found one."""
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 STAGES = [

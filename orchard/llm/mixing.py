@@ -98,15 +98,16 @@ def route_words(patterns: dict[tuple[str | None, ...], int], quotas: dict[str |
             for g, group in enumerate(groups)}
 
 
-def measure_documents(docs: DataFrame, members: str = "sources", seed: int = 17) -> DataFrame:
+def measure_documents(docs: DataFrame, members: str = "sources", seed: int = 17, row_id: str = "doc_id") -> DataFrame:
     """doc_id, ``members``, ``size`` in words and a place in the seeded order,
     written once, so that no later step reads the texts again.
 
     ``docs`` has doc_id, text and an array column of the sources a document
-    belongs to; a missing name is a source of its own.
+    belongs to; a missing name is a source of its own. The result's doc_id is the
+    column ``row_id``, which can tell apart rows whose ids are missing or repeated.
     """
     folder = run_folder(docs.sparkSession, "mix")
-    (docs.select("doc_id", F.array_sort(F.array_distinct(F.coalesce(members, F.array().cast("array<string>")))).alias(members),
+    (docs.select(F.col(row_id).alias("doc_id"), F.array_sort(F.array_distinct(F.coalesce(members, F.array().cast("array<string>")))).alias(members),
                  word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"))
      # Cells of the seeded order: enough that one cell's rows sort in one task.
      .withColumn("_cell", F.shiftrightunsigned("_order", 50))

@@ -173,7 +173,7 @@ class Logistic:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 20_000,
-                   most_features: int = 100_000) -> DataFrame:
+                   most_features: int = 100_000, row_id: str = "doc_id") -> DataFrame:
     """doc_id, held_out and ``score``, the probability that a document is toxic,
     for every row, from its whole text alone.
 
@@ -183,7 +183,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sam
     frequent features of toxic documents are kept. A document in the sample
     never counts as evidence about itself. Without labels every score is one
     half. Missing and empty texts are scored like any other; repeated rows keep
-    a score each.
+    a score each. The result's doc_id is the column ``row_id``, which can tell
+    apart rows whose ids are missing or repeated.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "toxicity")
@@ -274,6 +275,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sam
                 [batch["doc_id"], batch["held_out"], pa.array(odds.score(summarise(reader, batch["text"])))],
                 ["doc_id", "held_out", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
+    kind = docs.schema[row_id].dataType.simpleString()
+    return docs.select(F.col(row_id).alias("doc_id"), held_out().alias("held_out"), "text").mapInArrow(
         score, f"doc_id {kind}, held_out boolean, score double")

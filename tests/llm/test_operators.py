@@ -335,3 +335,22 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, base):
     assert kept.columns == docs.columns and kept.where("doc_id = 10000001").count() == 0 and kept.count() > 900
     alone = pipeline.drop_near_copies(spark, docs, base)
     assert alone.groupBy("text").count().where("count > 1 and trim(text) != ''").count() == 0
+
+
+def test_pipeline_tells_rows_apart_whose_ids_are_missing_or_repeated(spark, base):
+    import corpus_pipeline as pipeline
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    leaked = spark.read.parquet(f"{base}/benchmark.parquet").first().text
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(WORDS, k=40)) for _ in range(6)]
+    rows = [(None, t, "en", "s", 1) for t in texts[:3]] + [(7, t, "en", "s", 1) for t in texts[3:]]
+    own = spark.createDataFrame(rows + rows[:1] + rows[3:4] + [(8, None, "en", "s", 1)] * 2, docs.schema)
+    kept = pipeline.drop_near_copies(spark, own, base)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(rows + [(8, None, "en", "s", 1)], docs.schema).collect()))
+    assert {r.text for r in pipeline.mix_by_source(spark, kept, base).collect()} == {*texts, None}
+    held = own.unionByName(spark.createDataFrame([(None, leaked, "en", "s", 1), (7, leaked, "en", "s", 1)], docs.schema))
+    assert pipeline.drop_benchmark_leaks(spark, held, base).count() == own.count()
+    labels = {r.doc_id for r in spark.read.parquet(f"{base}/labels.parquet").where("toxic = 1").collect()}
+    unnamed = docs.where(F.col("doc_id").isin(labels)).withColumn("doc_id", F.lit(None).cast("long"))
+    kept = [r.doc_id for r in pipeline.drop_toxic(spark, docs.unionByName(unnamed), base).collect()]
+    assert kept.count(None) == sum(i in labels for i in kept if i is not None) < len(labels) / 2
