@@ -24,8 +24,8 @@ from orchard.session import run_folder
 #: Letters that a digit or symbol can stand for.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-#: Letters in a row, each a word, that count as one spaced-out word.
-SPACED = 4
+#: Characters in a row, each a word, from which on they may be spaced-out words.
+SPACED = 3
 #: Lengths of the word beginnings that count besides whole words.
 BEGINNINGS = (4, 5, 6)
 #: Evidence above this counts as strong.
@@ -37,6 +37,7 @@ _LETTER = np.array([97 <= b <= 122 for b in LOWER])
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
 _DISGUISE = np.isin(_BYTES, [ord(c) for c in DISGUISES])
 _JOINT = np.isin(_BYTES, [ord(c) for c in ".-_*"])
+_CLOSING = np.isin(_BYTES, [ord(c) for c in ".,;:!?)\"'"])
 #: 0 for what parts words, 1 to 26 for letters, 27 for bytes of other scripts.
 _CODE = np.where(_LETTER, LOWER.astype(int) - 96, np.where(_BYTES > 127, 27, 0))
 
@@ -64,9 +65,10 @@ def character_model(counts: np.ndarray) -> np.ndarray:
     return np.log((c + 5 * after_one[None]) / (c.sum(axis=2, keepdims=True) + 5))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain letters behind a disguised word."""
-    paths, i = {(0, 0): (0.0, "")}, 0
+def restore(word: str, model: np.ndarray, spaced: bool = False) -> str:
+    """The likeliest plain letters behind a disguised word. In a `spaced` run of
+    characters a word may end after each of them."""
+    paths, i = {(0, 0): (0.0, None)}, 0
     word = word.lower()
     while i < len(word):
         j = i
@@ -74,17 +76,26 @@ def restore(word: str, model: np.ndarray) -> str:
             j += 1
         letters = word[i] if "a" <= word[i] <= "z" else DISGUISES.get(word[i], "")
         readings = [x * n for x in letters for n in range(1, min(j - i, 2) + 1)] or [""]
-        steps: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, plain) in paths.items():
+        if spaced:
+            readings += [f"{x} {x}" for x in letters if j - i > 1]
+            readings += [f"{x} " for x in readings if j < len(word)]
+        steps: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, before) in paths.items():
             for reading in readings:
                 state, total = (a, b), score
                 for x in reading:
-                    total += model[state[0], state[1], ord(x) - 96]
-                    state = (state[1], ord(x) - 96)
+                    code = 0 if x == " " else ord(x) - 96
+                    total += model[state[0], state[1], code]
+                    state = (state[1], code)
                 if state not in steps or total > steps[state][0]:
-                    steps[state] = (total, plain + reading)
+                    steps[state] = (total, (before, reading))
         paths, i = steps, j
-    return max((score + model[a, b, 0], plain) for (a, b), (score, plain) in paths.items())[1]
+    path = max(((score + model[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda p: p[0])[1]
+    plain = []
+    while path:
+        path, reading = path
+        plain.append(reading)
+    return "".join(reversed(plain))
 
 
 class Reader:
@@ -127,21 +138,24 @@ class Reader:
         out: list[list[str]] = [[] for _ in range(rows)]
         raw = data.tobytes()
 
-        def add(r: int, word: str) -> None:
-            if word not in self.restored:
+        def add(r: int, word: str, spaced: bool = False) -> None:
+            if (word, spaced) not in self.restored:
                 if len(self.restored) > 200_000:
                     self.restored.clear()
-                self.restored[word] = restore(word, self.model)
-            out[r].append(self.restored[word])
+                self.restored[word, spaced] = restore(word, self.model, spaced)
+            out[r].append(self.restored[word, spaced])
 
         for w in np.flatnonzero(marks[ends] > marks[starts]).tolist():
             add(row[w], raw[starts[w]:ends[w]].decode())
-        single = (ends - starts == 1) & _LETTER[data[starts]]
-        # Runs of single letters within a text.
+        # Runs of single characters within a text, punctuation aside; those
+        # without a letter are numbers.
+        single = (_LETTER | _DISGUISE)[data[starts]] & (
+            (ends - starts == 1) | (ends - starts == 2) & _CLOSING[data[ends - 1]])
+        letters = np.concatenate([[0], np.cumsum(_LETTER[data[starts]])])
         change = np.flatnonzero(np.diff(np.concatenate([[-1], np.where(single, row, -1), [-1]])))
         for a, b in zip(change[:-1].tolist(), change[1:].tolist()):
-            if b - a >= SPACED and single[a]:
-                add(row[a], "".join(map(chr, data[starts[a:b]])))
+            if b - a >= SPACED and single[a] and letters[b] > letters[a]:
+                add(row[a], "".join(map(chr, data[starts[a:b]])), spaced=True)
         return [" ".join(words) for words in out]
 
 

@@ -63,6 +63,17 @@ def test_disguised_words_are_restored():
     assert toxicity.Reader(model)._plain(data, np.array([0, len(data)]), 1) == ["idiot stupid"]
 
 
+def test_spaced_out_words_are_restored_one_by_one():
+    import pyarrow as pa
+    plain = ["the idiot is a loser and stupid", "what a stupid idea", "such a stupid idiot", "a bad ass", "an idiot"] * 20
+    reader = toxicity.Reader(toxicity.character_model(toxicity.count_characters(pa.array(plain))))
+    # Spellings made up for the test.
+    for text, want in (("what a s t u p i d idea", "a stupid"), ("s t u p i d i d i o t", "stupid idiot"),
+                       ("so 1 d 1 0 t", "idiot"), ("$ t u p 1 d, yes", "stupid"), ("bad a s s.", "ass"), ("1 2 3 4", "")):
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert reader._plain(data, np.array([0, len(data)]), 1) == [want]
+
+
 def test_character_counts_do_not_cross_texts():
     import pyarrow as pa
     counts = toxicity.count_characters(pa.array(["abc", "de", "f", "", "xyzw"]))
