@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import (benchmark_overlap, dialogue, inner_products, mixing, pii, quality, sharding, similar_sets,
-                         token_files, toxicity)
+from orchard.llm import (benchmark_overlap, dialogue, fill_middle, hard_negatives, inner_products, mixing, pii, quality,
+                         sharding, similar_sets, token_counts, token_files, toxicity)
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
 
@@ -90,3 +90,27 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, exactly or with a few edits."""
     return benchmark_overlap.find_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def hard_negatives_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh vector first
+    takes the next of the ten labels, so that labels and vectors disagree in places."""
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds 512
+    tokens. The tokenizer defaults to byte_bpe_50k.json in TOKENIZER_DIR."""
+    return token_counts.count_tokens(read_table(spark, sf_dir, "documents"),
+                                     tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def filled_middles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums of every document with its middle moved to the end, and of the
+    text rebuilt from that."""
+    moved = fill_middle.move_middles(read_table(spark, sf_dir, "documents"))
+    rebuilt = fill_middle.original_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(rebuilt, 256).alias("restored_sha256"))
