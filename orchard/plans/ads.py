@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import epoch_ms_day
+from orchard.operators.neighbours import nearest_neighbours
 from orchard.operators.sequences import top_k_per_group
 from orchard.operators.stats import exact_quantiles
 from orchard.session import run_folder
@@ -123,12 +124,9 @@ def _code(col: str, mapping: Sequence[tuple], default: str):
     return expr.otherwise(default)
 
 
-def ad_user_tags(spark: SparkSession, base: str) -> DataFrame:
-    """Tag counts per device user: ad slot, channel, OS, network, carrier,
-    keywords of 3 to 8 characters, and place names."""
-    log = _log(spark, base)
-    ids = ["imei", "idfa", "mac", "androidid", "openudid"]
-    user_key = F.coalesce(*[F.when(F.col(c) != "", F.col(c)) for c in ids], F.lit(UNKNOWN))
+def _tags() -> Column:
+    """The tags of a log row: ad slot, channel, OS, network, carrier, keywords of
+    3 to 8 characters, and place names."""
     # OS, network and carrier tag codes by client id, network name and carrier name.
     os_tag = _code("client", [(1, "D00010001"), (2, "D00010002"), (3, "D00010003")], "D00010004")
     net_tag = _code("networkmannername", [("WIFI", "D00020001"), ("4G", "D00020002"),
@@ -138,13 +136,31 @@ def ad_user_tags(spark: SparkSession, base: str) -> DataFrame:
     keywords = F.filter(F.split(F.coalesce("keywords", F.lit("")), r"\|", -1),
                         lambda k: (F.char_length(k) >= 3) & (F.char_length(k) <= 8))
     place = F.filter(F.array("provincename", "cityname"), lambda p: p.isNotNull() & (p != ""))
-    tags = F.concat(
+    return F.concat(
         F.array(F.format_string("LC%02d", "adspacetype"), F.concat(F.lit("CN"), "channelid"),
                 os_tag, net_tag, isp_tag),
         keywords, place)
-    return (log.select(user_key.alias("user_key"), F.explode(tags).alias("tag"))
+
+
+def _tag_counts(log: DataFrame, user: Column) -> DataFrame:
+    """How often each user has each tag."""
+    key = "user_key"
+    return (log.select(user.alias(key), F.explode(_tags()).alias("tag"))
             .where(F.col("tag").isNotNull())
-            .groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(key, "tag").agg(F.count(F.lit(1)).alias("n")))
+
+
+def ad_user_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Tag counts per device user."""
+    ids = ["imei", "idfa", "mac", "androidid", "openudid"]
+    return _tag_counts(_log(spark, base), F.coalesce(*[F.when(F.col(c) != "", F.col(c)) for c in ids], F.lit(UNKNOWN)))
+
+
+def ad_lsh_neighbours(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
+    """Look-alikes: for every ad user the k others with the most similar tag
+    counts, by Euclidean distance."""
+    return nearest_neighbours(_tag_counts(_log(spark, base), F.col("uid")).withColumnRenamed("user_key", "uid"),
+                              k, "uid", "tag", "n")
 
 
 AD_USER_TAGS_SQL = _DEDUP_SQL + f""",

@@ -25,6 +25,7 @@ from orchard.operators.sequences import sessions, top_k
 from orchard.session import run_folder
 from orchard.sources.serving import to_documents
 from orchard.sources.tables import read_table
+from orchard.streaming.closing import ClosingWindows
 from orchard.streaming.keyed_table import KeyedTable
 from orchard.streaming.runner import run_available, run_keyed_totals
 from orchard.streaming.sources import drop_copies, table_stream
@@ -561,3 +562,34 @@ def event_field_shapes(spark: SparkSession, base: str) -> DataFrame:
             .groupBy("field", "shape")
             .agg(F.count(F.lit(1)).alias("values"), F.min("length").alias("min_length"),
                  F.max("length").alias("max_length")))
+
+
+def closed_event_windows(spark: SparkSession, base: str, delay_ms: int = 60_000, folder: str | None = None) -> DataFrame:
+    """Events per minute and name, counted as messages arrive: ``on_time`` until the
+    minute closed, and ``late`` after that. Closed minutes are published once, and
+    late events stay apart; minutes still open at the end of the input count too."""
+    folder = folder or run_folder(spark, "closed_event_windows")
+    windows = ClosingWindows(spark, folder, ["event"], delay_ms)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = explode_events(parse_messages(batch), None, ["received_at"])
+        windows.take(events.select(F.col("received_at").alias("arrived"), F.col("crt_dtm").alias("at"), "event"), batch_id)
+
+    run_available(_envelope_stream(spark, base, LATE_DELAY), f"{folder}/checkpoint", "append", handle)
+    if windows.still_open() is None:
+        return spark.createDataFrame([], "window_start timestamp, event string, on_time bigint, late bigint")
+    on_time = windows.published().unionByName(windows.still_open()).withColumn("late", F.lit(0).cast("long"))
+    late = windows.late_events().groupBy("window", "event").agg(F.lit(0).cast("long").alias("on_time"), F.count(F.lit(1)).alias("late"))
+    return (on_time.unionByName(late).groupBy(F.timestamp_millis("window").alias("window_start"), "event")
+            .agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")))
+
+
+CLOSED_EVENT_WINDOWS_SQL = EVENTS_SQL + """,
+t AS (SELECT * FROM events WHERE crt_dtm IS NOT NULL),
+r AS (SELECT received_at, max(crt_dtm) AS newest FROM t GROUP BY 1),
+k AS (SELECT received_at, max(newest) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60000 AS mark FROM r),
+w AS (SELECT crt_dtm // 60000 * 60000 AS start, event, coalesce(crt_dtm // 60000 * 60000 + 60000 <= mark, false) AS late
+      FROM t JOIN k USING (received_at))
+SELECT make_timestamp(start * 1000) AS window_start, event, count(*) FILTER (NOT late) AS on_time, count(*) FILTER (late) AS late
+FROM w GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import DCT
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +46,32 @@ SELECT port_key, strptime(split_part(period, ' - ', 1), '%Y/%m/%d %H:%M') AS fir
   lon, lat, lon * 20037508.34 / 180 AS x, ln(tan((90 + lat) * pi() / 360)) * 20037508.34 / pi() AS y
 FROM k JOIN l USING (port_key) WHERE lon IS NOT NULL AND lat IS NOT NULL
 """
+
+
+def device_traffic_rhythm(spark: SparkSession, base: str, strongest: int = 3) -> DataFrame:
+    """The strongest recurring rhythms in each device's hourly traffic.
+
+    A device's hours form a series, with its mean where an hour has no flows, and
+    the cosine transform weighs every rhythm in it. ``period_hours`` is the length
+    of rhythm ``k``. Devices whose traffic never changes have none."""
+    start = F.try_to_timestamp(F.split_part("period", F.lit(" - "), F.lit(1)), F.lit("yyyy/MM/dd HH:mm"))
+    flows = (read_table(spark, base, "port_flows").dropDuplicates(["device", "port", "period"])
+             .where(F.col("in_mean_mbps").isNotNull())
+             .select(F.replace("device", F.lit(" "), F.lit("")).alias("device"),
+                     F.floor(F.unix_seconds(start) / 3600).alias("hour"), "in_mean_mbps").where("hour is not null"))
+    hourly = flows.groupBy("device", "hour").agg(F.avg("in_mean_mbps").alias("x"))
+    span = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+    if span["first"] is None:
+        return spark.createDataFrame([], "device string, rank int, k int, period_hours double, weight double")
+    n = span["last"] - span["first"] + 1
+    devices = hourly.groupBy("device").agg(F.avg("x").alias("mean"), (F.max("x") - F.min("x")).alias("spread"))
+    grid = (devices.where(F.col("spread") > F.abs("mean") * 1e-9)
+            .withColumn("hour", F.explode(F.sequence(F.lit(span["first"]), F.lit(span["last"])))))
+    series = (grid.join(hourly, ["device", "hour"], "left").groupBy("device")
+              .agg(F.sort_array(F.collect_list(F.struct("hour", F.coalesce("x", "mean").alias("x"))))["x"].alias("series")))
+    waves = DCT(inputCol="in", outputCol="out").transform(series.select("device", array_to_vector("series").alias("in")))
+    each = F.transform(vector_to_array("out"), lambda w, k: F.struct(
+        (-F.abs(F.round(w, 6))).alias("order"), k.alias("k"), F.round(w, 6).alias("weight")))
+    best = F.slice(F.sort_array(F.filter(each, lambda w: w["k"] > 0)), 1, strongest)
+    return waves.select("device", F.posexplode(best).alias("rank", "w")).select(
+        "device", (F.col("rank") + 1).cast("int").alias("rank"), "w.k", (F.lit(2.0 * n) / F.col("w.k")).alias("period_hours"), "w.weight")

@@ -59,3 +59,14 @@ def player_career_curves(spark: SparkSession, base: str) -> DataFrame:
             .where("a.axis = 'age' or a.years is not null").groupBy("a.axis", "a.years", "m.measure")
             .agg(F.count(F.lit(1)).alias("n"), *[F.round(f("m.value"), 6).alias(n) for n, f in (
                 ("mean", F.avg), ("deviation", F.stddev_pop), ("highest", F.max), ("lowest", F.min))]))
+
+
+def career_averages(seasons: DataFrame) -> DataFrame:
+    """Each player's career averages per game. Seasons without a value, such as
+    those from before a column was kept, don't count towards its average."""
+    def per_game(value: str):
+        known = F.when(F.col(value).isNotNull(), F.col("games"))
+        return (F.sum(F.col("games") * F.col(value)) / F.nullif(F.sum(known), F.lit(0))).alias(value)
+
+    return (seasons.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("seasons"), F.sum("games").alias("games"), *map(per_game, ("points", "steals", "blocks"))))

@@ -7,8 +7,9 @@ DataFrame reader and writer; nothing here parses SQL of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,10 +80,16 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
 
 def write_table(df: DataFrame, name: str, buckets: int | None = None,
                 bucket_by: Sequence[str] = (), sort_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", path: str | None = None) -> None:
     """Create and fill a catalog table, optionally bucketed and sorted so
-    later joins on the bucket keys need no shuffle."""
+    later joins on the bucket keys need no shuffle. Rows are dealt to their
+    buckets first, so that each bucket is one file. With a path the files lie
+    there instead of in the warehouse."""
+    if buckets:
+        df = df.repartition(buckets, *bucket_by)
     writer = df.write.mode(mode)
+    if path:
+        writer = writer.option("path", path)
     if buckets:
         writer = writer.bucketBy(buckets, *bucket_by)
         if sort_by:
@@ -90,6 +97,25 @@ def write_table(df: DataFrame, name: str, buckets: int | None = None,
     writer.saveAsTable(name)
 
 
+def read_versions(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """One table from folders of Parquet, ORC or other self-describing files whose
+    columns changed over time: a format for each folder. The columns are those
+    found in any file; where a file lacks one, it is NULL. Folders without files
+    are left out."""
+    found = None
+    for fmt, folder in folders.items():
+        try:
+            part = spark.read.format(fmt).option("mergeSchema", True).load(folder)
+        except AnalysisException as absent:
+            if absent.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            continue
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
+    if found is None:
+        raise ValueError(f"no files in {', '.join(folders.values())}")
+    return found
+
+
 def read_text(spark: SparkSession, path: str, encoding: str = "utf-8", whole: bool = False,
               kv_sep: str | None = None) -> DataFrame:
     """Text as one row per line (or per file with `whole`), decoded from
