@@ -84,16 +84,15 @@ def assign_shards(docs: DataFrame, shards: int = 24, virtual_nodes: int = 128, p
     named shard or slot are replaced; all others pass through.
     """
     spark = docs.sparkSession
-    ring = docs.drop("shard", "slot").withColumn("_place", F.col(place) if place else ring_place())
-    ring = ring.withColumn("_cell", F.pmod("_place", F.lit(RING_CELLS)).cast("int"))
-    counts = {r["_cell"]: r["count"] for r in ring.groupBy("_cell").count().collect()}
+    # The documents travel as one column, so that theirs can have any names.
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    ring = docs.select(F.struct(*kept).alias("doc"), (F.col(place) if place else ring_place()).alias("place"), "doc_id")
+    ring = ring.withColumn("cell", F.pmod("place", F.lit(RING_CELLS)).cast("int"))
+    counts = {r["cell"]: r["count"] for r in ring.groupBy("cell").count().collect()}
     plan = spark.createDataFrame(
         place_cells(counts, shards, virtual_nodes),
-        "_cell int, _first long, _last long, shard int, _from long")
-    numbered = ring.withColumn("_row", F.expr(
-        "row_number() over (partition by _cell order by _place, doc_id) - 1"))
+        "cell int, begins long, ends long, shard int, slots_from long")
+    numbered = ring.withColumn("row", F.expr("row_number() over (partition by cell order by place, doc_id) - 1"))
     # At most one plan row per cell and shard boundary: a fixed size.
-    return (numbered.join(F.broadcast(plan), "_cell")
-            .where("_row >= _first and _row < _last")
-            .withColumn("slot", F.col("_from") + F.col("_row") - F.col("_first"))
-            .drop("_cell", "_place", "_first", "_last", "_from", "_row"))
+    return (numbered.join(F.broadcast(plan), "cell").where("row >= begins and row < ends")
+            .select("doc.*", "shard", (F.col("slots_from") + F.col("row") - F.col("begins")).alias("slot")))
