@@ -7,6 +7,8 @@ one reads it, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from orchard.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
     rows = _numbered(spark, docs)
-    scored = toxicity.score_toxicity(rows, read_table(spark, sf_dir, "labels"), row_id="_row")
+    scored = toxicity.score_toxicity(rows.select("row", "doc.doc_id", "doc.text"), read_table(spark, sf_dir, "labels"), row_id="row")
     return _without(rows, scored.where("score >= 0.5"))
 
 
@@ -26,13 +28,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document, that with the smallest id, of each group of near copies.
     Documents without words are copies only where whole rows are equal."""
     rows = _numbered(spark, docs)
-    linked = similar_sets.link_similar(_by_row(rows), words=5, similarity=(8, 10)).withColumnRenamed("doc_id", "_row")
-    known = rows.select("_row", "doc_id", F.xxhash64(*docs.columns).alias("_equal"))
-    first = (linked.join(known, "_row")
-             .groupBy((F.col("n_shingles") > 0).alias("_words"),
-                      F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_equal")).alias("_group"))
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")))
-    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    linked = similar_sets.link_similar(_by_row(rows), words=5, similarity=(8, 10)).withColumnRenamed("doc_id", "row")
+    known = rows.select("row", "doc.doc_id", F.xxhash64("doc").alias("equal"))
+    first = (linked.join(known, "row")
+             .groupBy((F.col("n_shingles") > 0).alias("words"),
+                      F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("equal")).alias("group"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +47,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Documents as often as the mix takes them; the repetitions are rows of
     their own, and a document taken only in part is kept whole."""
     rows = _numbered(spark, docs)
-    measured = mixing.measure_documents(rows.withColumn("sources", F.array("source")), row_id="_row")
+    measured = mixing.measure_documents(rows.select("row", "doc.text", F.array("doc.source").alias("sources")), row_id="row")
     targets = mixing.source_targets(measured)
     mixed = mixing.mix_sources(measured, {s: round(t) for s, (_, t) in targets.items()})
-    times = mixed.select(F.col("doc_id").alias("_row"), F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size")))
-                         .otherwise(1).cast("int").alias("_times")).where("_times > 0")
-    return rows.join(times, "_row").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    times = mixed.select(F.col("doc_id").alias("row"), F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size")))
+                         .otherwise(1).cast("int").alias("times")).where("times > 0")
+    return rows.join(times, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,21 +61,30 @@ def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number of its own for every row, since ids may be
-    missing or repeated; written, so that all readers see the same numbers."""
+    """Each document as ``doc`` with a number of its own, ``row``, since ids may be
+    missing or repeated. Documents as stored in files are numbered by their places
+    there; others are written first, so that all readers see the same numbers."""
+    plan = docs._jdf.queryExecution().analyzed().toString().strip().splitlines()
+    if all(re.match(r"[\s:+-]*(Project|Relation|SubqueryAlias)\b", node) for node in plan) and len(docs.inputFiles()):
+        placed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("_metadata.file_path").alias("file"),
+                             F.col("_metadata.row_index").alias("place"))
+        # As many names as the driver lists anyway to read the files.
+        names = sorted(r["file"] for r in placed.select("file").distinct().collect())
+        files = spark.createDataFrame(list(enumerate(names)), "number long, file string")
+        return placed.join(F.broadcast(files), "file").select("doc", (F.shiftleft("number", 40) + F.col("place")).alias("row"))
     folder = run_folder(spark, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
     """The texts under their row numbers."""
-    return rows.select(F.col("_row").alias("doc_id"), "text")
+    return rows.select(F.col("row").alias("doc_id"), "doc.text")
 
 
 def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """All rows but those whose numbers are the doc_id of a found one."""
-    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
+    """All documents but those whose row numbers are the doc_id of a found one."""
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 STAGES = [
