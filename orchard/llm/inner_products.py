@@ -35,7 +35,8 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10, scale:
     ties go to the smaller vec_id. Every row is a candidate, except for queries
     with its own vec_id. Vectors that are missing, or hold missing or non-finite
     components, take no part, nor do rows without a vec_id; shorter vectors count
-    as filled up with zeros. A query with fewer than k candidates returns them
+    as filled up with zeros. Of rows that repeat an id only the one with the smallest
+    vector counts. A query with fewer than k candidates returns them
     all. Products are exact while their parts' sums stay below 2**53.
     """
     spark = vectors.sparkSession
@@ -45,6 +46,7 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10, scale:
         vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))).select(
         "vec_id", whole.alias("v"), F.coalesce(queries, F.lit(False)).alias("is_query"))
     v = v.withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))
+    v = v.groupBy("vec_id").agg(F.min(F.struct("v", "is_query", "length")).alias("row")).select("vec_id", "row.*")
     v.write.parquet(f"{folder}/vectors")
     v = spark.read.parquet(f"{folder}/vectors")
     size = v.agg(F.count("*").alias("n"), F.count_if("is_query").alias("q"), F.max(F.size("v")).alias("d")).first()

@@ -25,7 +25,7 @@ from orchard.session import run_folder
 SCALE_BITS = 20
 LANES = 2048
 CHECKPOINT_STEPS = 256
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
 
@@ -120,7 +120,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a text holds no control tokens
+        #: Strings that stand for control tokens wherever a text holds them.
+        self.control = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
@@ -131,7 +132,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(first row, end row, ids, ids per row) for blocks of the texts."""
-        for first, end, data, offsets in text_blocks(texts):
+        for first, end, data, offsets in text_blocks(texts, 1 << 20):
             inside = ~WHITE_SPACE[data]
             begin, last = inside.copy(), inside.copy()
             after = _PLAIN[data[:-1]]
@@ -143,6 +144,10 @@ class WordTokenizer:
             last[:-1] &= ~inside[1:] | split
             edge = offsets[(offsets > 0) & (offsets < len(data))]
             begin[edge], last[edge - 1] = inside[edge], inside[edge - 1]
+            for a, b in self._control_tokens(data, offsets):
+                begin[a:b], last[a:b] = False, False
+                begin[a] = last[b - 1] = True
+                last[a - 1:a], begin[b:b + 1] = inside[a - 1:a], inside[b:b + 1]
             starts, ends = np.flatnonzero(begin), np.flatnonzero(last) + 1
             h = self.hasher.load(data).of(starts, ends)
             distinct, which = np.unique(h, return_inverse=True)
@@ -159,6 +164,17 @@ class WordTokenizer:
             row = np.searchsorted(offsets, starts, "right") - 1
             yield first, end, ids, np.bincount(row, weights=size, minlength=end - first).astype(np.int64)
 
+    def _control_tokens(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where control tokens stand, within one text each."""
+        raw = data.tobytes()
+        for token in self.control:
+            at = raw.find(token)
+            while at >= 0:
+                end = at + len(token)
+                if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, end - 1, "right"):
+                    yield at, end
+                at = raw.find(token, at + 1)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         size, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         letters = np.array([w.isalpha() for w in words])
@@ -191,14 +207,15 @@ class WordTokenizer:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
-                      text_per_task: int = 64 << 20) -> None:
+                      text_per_task: int = 32 << 20) -> None:
     """Encode every whole text, with `end_id` after each, into `folder`: blocks/
     in ascending doc_id order, and the shared table frequencies/.
 
     ``tokenizer`` is the path of a tokenizer file whose words end at white space
     (see WordTokenizer); every executor must be able to read it. A missing text
     is empty and has only the end id. Missing ids come first; repeated ids keep a
-    row each, ordered by text. An empty table gives files without blocks.
+    row each, ordered by text. An empty table gives files without blocks. Strings of
+    control tokens inside a text become those tokens, as the tokenizer has it.
     """
     spark = docs.sparkSession
     scratch = run_folder(spark, "tokens")

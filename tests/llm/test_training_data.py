@@ -125,12 +125,12 @@ def test_coded_ids_come_back_also_from_a_checkpoint(count):
 def test_token_files_hold_the_tokenizer_s_ids_in_order(spark, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = odd_texts() + ["It's don't 'tis x's, a--b … «é!» 3.14 ×÷ É.È", "ǅ İstanbul ΑΣ", "<|endoftext|> é"]
+    texts = odd_texts() + ["It's don't 'tis x's, a--b … «é!» 3.14 ×÷ É.È", "ǅ İstanbul ΑΣ", "a<|endoftext|>b<|startoftext|><|endoftext|>!", "<|ENDOFTEXT|> x<|endof", "text|> <|endoftext|",
+                           "<|endoftext|> é"]
     docs = documents(spark, texts).orderBy(F.rand(3))
     token_files.write_token_files(docs, str(tmp_path / "a"), path, text_per_task=20_000)
     rows = token_files.read_token_files(spark, str(tmp_path / "a")).orderBy("doc_id").collect()
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     for row, text in zip(rows, texts, strict=True):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert (row.start, np.frombuffer(row.ids, "<u4").tolist()) == (start, want)
@@ -149,6 +149,7 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     v[100:200] = v[100]  # many equal scores
     rows = [(i, [float(x) for x in r]) for i, r in enumerate(v)]
     odd = [(1000, None), (1010, [None] * 24), (1020, [float("nan")] * 24), (1030, [float("inf")] * 24), (None, [1.0] * 24)]
+    odd += [(i, [float(x) + 5 for x in v[i]]) for i in (0, 3, 110)] + rows[:40:10]  # repeated ids: the smaller vector counts
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").withColumn("length", F.lit("clash"))
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in
            inner_products.top_inner_products(df, F.col("vec_id") % 10 == 0, k=7).collect()}
@@ -365,3 +366,27 @@ def test_pipeline_tells_rows_apart_whose_ids_are_missing_or_repeated(spark, base
     unnamed = docs.where(F.col("doc_id").isin(labels)).withColumn("doc_id", F.lit(None).cast("long"))
     kept = [r.doc_id for r in pipeline.drop_toxic(spark, docs.unionByName(unnamed), base).collect()]
     assert kept.count(None) == sum(i in labels for i in kept if i is not None) < len(labels) / 2
+
+
+def test_pipeline_keeps_columns_of_any_name_and_takes_empty_tables(spark, base, tmp_path):
+    import corpus_pipeline as pipeline
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(WORDS, k=30)), "s", i, str(i), i) for i in range(30)] + [(None, None, None, 0, "", 0)],
+                                 "doc_id long, text string, source string, _row int, doc string, row long")
+    docs.write.parquet(str(tmp_path / "docs"))
+    for given in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        whole = sorted(map(str, given.collect()))
+        for _, stage in pipeline.STAGES[:3]:
+            assert sorted(map(str, stage(spark, given, base).collect())) == whole
+        assert pipeline.mix_by_source(spark, given, base).columns == docs.columns
+        dealt = pipeline.deal_into_shards(spark, given, base)
+        assert dealt.columns == [*docs.columns, "shard", "slot"] and sorted(map(str, dealt.drop("shard", "slot").collect())) == whole
+    for _, stage in pipeline.STAGES:
+        assert stage(spark, docs.limit(0), base).count() == 0
+
+
+def test_repeated_copies_of_stored_documents_are_told_apart(spark, base):
+    import corpus_pipeline as pipeline
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    twice = docs.withColumn("again", F.explode(F.array(F.lit(1), F.lit(2)))).drop("again")
+    assert pipeline._numbered(spark, twice).select("row").distinct().count() == 2 * docs.count()
