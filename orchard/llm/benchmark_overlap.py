@@ -1,10 +1,12 @@
 """Benchmark items inside documents, also where characters were changed.
 
-A window of a dozen characters is sampled at a few of its places, in several
-patterns; a pattern that misses all edits gives a document and an item the same
-key. Patterns are tried at every character, so typos in many words leave enough
-of them whole. The number of places sampled follows from an item's length and
-the edits accepted.
+A random walk reads a text from some character on: at each step it notes the
+character it stands at and stays or moves on, as a random table for that step and
+character says. Walks over two texts that differ by an edit soon fall back into
+step, so few edits change few of the notes. A key is a sample of a walk's notes, and
+an item and a document meet where they have a key in common. Walks start at every
+character and are taken with several tables; how long they are follows from an
+item's length and the edits accepted.
 
 Candidates pass a bit-parallel edit distance over a piece of the item, many at a
 time. The rest are checked with the exact edit distance between the item and the
@@ -15,7 +17,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,17 @@ from pyspark.sql import functions as F
 from orchard.llm.text_blocks import LOWER, text_blocks
 
 #: Bytes of items looked for in one pass over the documents; more take further passes.
-BYTES_PER_PASS = 500_000
-#: Bytes that a pattern spans; five bits of each fit one 64-bit number.
+BYTES_PER_PASS = 2_000_000
+#: Items of fewer bytes are found as exact phrases only.
 SPAN = 12
-#: Patterns tried for each number of places sampled.
-PATTERNS = 8
-#: The places sampled: fewer hit too often, more miss too many changed items.
-FEWEST, MOST = 5, 10
-#: Windows without an edit that an item should have on average for each pattern.
-WHOLE_WINDOWS = 9
+#: Random walks from every character, with tables of their own.
+WALKS = 2
+#: Steps of the shortest and the longest walk, and between one length and the next.
+SHORTEST, LONGEST, STRIDE = 10, 32, 4
+#: Unedited walks that an item should have on average for each table.
+WHOLE_WALKS = 1.1
+#: Share of a walk's notes that its key samples.
+SAMPLED = 2 / 3
 #: Bytes of an item that the first distance covers, and the step between pieces.
 PIECE, STEP = 64, 32
 #: How much denser than in the whole item edits may lie in the piece around a hit.
@@ -45,7 +48,7 @@ UNSPACED = "฀"
 
 #: Everything in ASCII but letters and digits; bytes of other characters count as letters.
 _SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 
 
 def plain_text(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,21 +61,47 @@ def plain_text(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.where(apart, np.uint8(32), LOWER[data])[keep], kept[offsets]
 
 
-def places_sampled(length: int, most_edits: float) -> int:
-    """How many places of a window to sample for items of `length` bytes."""
+def walk_steps(length: int, most_edits: float) -> int:
+    """How many steps walks take over items of `length` bytes. A walk covers half
+    as many bytes; the longer it is, the fewer unlike texts it finds, and the more
+    often an edit lies within it."""
     if most_edits <= 0:
-        return MOST
-    windows = max(1, length - SPAN + 1) / WHOLE_WINDOWS
-    return min(MOST, max(FEWEST, int(math.log(windows) / -math.log(1 - min(most_edits, 0.99)))))
-
-
-def patterns(places: int) -> list[np.uint64]:
-    """Masks that sample so many places of a window: one without gaps, which
-    inserted and lost characters spare most often, and others spread out. Equal
-    runs are common in unlike texts, so that one has a place more."""
-    every = list(combinations(range(1, SPAN), places - 1))
-    chosen = np.random.default_rng(places).permutation(np.arange(1, len(every)))[:PATTERNS - 1]
-    return [_mask(range(places + 1)), *(_mask((0, *every[i])) for i in chosen)]
+        return LONGEST
+    spared = math.log((int(length * most_edits) + 1) / WHOLE_WALKS) / -math.log(1 - min(most_edits, 0.99))
+    return SHORTEST + min(LONGEST - SHORTEST, max(0, int(2 * spared) - SHORTEST)) // STRIDE * STRIDE
+
+
+def walk_keys(codes: np.ndarray, walk: int, lengths: set[int],
+              reach: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length the key of the walk from every character. A walk is its
+    first step and the walk of one step less from where that leads, so all of them
+    are built together, from the last step back. ``reach``, one longer than the
+    codes, takes how many characters each walk has read."""
+    tables = np.random.default_rng(walk)
+    # One bit for each step and character: whether the walk moves on.
+    moves, sampled = tables.integers(0, 1 << 32, 32, np.uint32).take(codes), tables.random(32) < SAMPLED
+    notes, keys, apart, on = codes.astype(np.uint32), np.zeros(len(codes) + 1, np.uint32), np.empty_like(moves), np.empty_like(moves)
+    notes += np.uint32(1)
+    here, ahead = keys[:-1], keys[1:]
+    for step in range(max(lengths, default=0)):
+        np.left_shift(moves, np.uint32(step), out=on)
+        np.right_shift(on.view(np.int32), 31, out=on.view(np.int32))
+        np.bitwise_xor(here, ahead, out=apart)
+        np.bitwise_and(apart, on, out=apart)
+        np.bitwise_xor(here, apart, out=here)
+        if reach is not None:
+            reach[:-1] = np.where(on, reach[1:] + 1, np.maximum(reach[:-1], 1))
+        if sampled[step]:
+            np.bitwise_xor(here, notes, out=here)
+            np.multiply(here, _SCRAMBLE, out=here)
+        if step + 1 in lengths:
+            yield step + 1, here
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting is much faster here than hashing."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
 
 
 def _mask(places: tuple[int, ...] | range) -> np.uint64:
@@ -90,21 +119,19 @@ def windows(data: np.ndarray) -> np.ndarray:
 
 
 class Keys:
-    """The places of items where a pattern's key occurs."""
+    """The places of items where a key occurs."""
 
-    def __init__(self, mask: np.uint64, found: np.ndarray, at: np.ndarray) -> None:
-        keys = (found & mask) * _ODD
+    def __init__(self, keys: np.ndarray, at: np.ndarray) -> None:
         order = np.argsort(keys)
-        self.mask, self.keys, self.at = mask, keys[order], at[order]
+        self.keys, self.at = keys[order], at[order]
         bits = min(23, max(16, len(keys).bit_length() + 6))
-        self.shift = np.uint64(64 - bits)
+        self.shift = keys.dtype.type(keys.dtype.itemsize * 8 - bits)
         self.known = np.zeros(1 << bits, bool)
         self.known[keys >> self.shift] = True
 
-    def find(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a window's number and a place in the items."""
-        keys = (found & self.mask) * _ODD
-        some = np.flatnonzero(self.known.take((keys >> self.shift).view(np.int64)))
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a key's number and a place in the items."""
+        some = np.flatnonzero(self.known.take((keys >> self.shift).astype(np.int64)))
         keys = keys[some]
         lo = np.searchsorted(self.keys, keys)
         same = self.keys[np.minimum(lo, len(self.keys) - 1)] == keys
@@ -176,10 +203,10 @@ def find_items(docs: DataFrame, items: DataFrame, most_edits: float = 0.2) -> Da
 
     Texts count as their letters and digits, A-Z in lower case, with single
     spaces for all between. An item is found where at most ``most_edits`` of its
-    characters must be edited. With a fifth of the characters edited at random
-    places, over 99 % of items of 80 characters are found if characters were
-    replaced, and about 98 % if some were also inserted or lost. Items shorter
-    than a window are found as exact phrases. Missing texts and items without a letter or digit
+    characters must be edited. With a tenth or a fifth of the characters replaced,
+    inserted or lost at random places, more than nine tenths of the items are found
+    at any length, and nearly all from 60 characters on. Items shorter than
+    ``SPAN`` bytes are found as exact phrases. Missing texts and items without a letter or digit
     are left out. Repeated documents and items keep rows of their own.
     """
     found = None
@@ -210,14 +237,19 @@ class Items:
         data = np.frombuffer(b"".join(raw), np.uint8)
         self.owner = np.repeat(np.arange(len(raw)), self.size)
         self.offset = np.arange(len(data)) - self.base[self.owner]
-        found, groups = windows(data), {}
-        for i, n in enumerate(self.size.tolist()):
-            if n:
-                group = (_mask(range(n)),) if n < SPAN else tuple(patterns(places_sampled(n, most_edits)))
-                groups.setdefault(group, []).append(
-                    self.base[i] + np.arange(1 if n < SPAN else n - SPAN + 1))
-        self.keys = [Keys(mask, found[at], at) for group, parts in groups.items()
-                     for at in [np.concatenate(parts)] for mask in group]
+        # Exact phrases by their size, and walks by table and length.
+        found, self.phrases = windows(data), {}
+        for n in set(self.size[self.exact & (self.size > 0)].tolist()):
+            at = self.base[self.size == n]
+            self.phrases[_mask(range(n))] = Keys((found[at] & _mask(range(n))) * _ODD, at)
+        steps = np.array([0 if short else walk_steps(n, most_edits) for n, short in zip(self.size.tolist(), self.exact)], np.int64)
+        self.lengths, self.walks = set(steps[steps > 0].tolist()), {}
+        steps, left = steps[self.owner], self.size[self.owner] - self.offset
+        for walk in range(WALKS):
+            reach = np.zeros(len(data) + 1, np.uint8)
+            for length, keys in walk_keys(data & 31, walk, self.lengths, reach):
+                at = np.flatnonzero((steps == length) & (reach[:-1] <= left))
+                self.walks[walk, length] = Keys(keys[at], at)
         # Overlapping pieces of each item, then what whole pieces leave over;
         # and where each piece has which character.
         self.pieces = np.maximum(1, -(-(self.size - PIECE) // STEP) + 1)
@@ -237,15 +269,20 @@ class Items:
 
     def candidates(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows of (text, item, first, last): where in the data an item may begin."""
-        found, hits = windows(data), []
+        codes, hits = data & 31, []
         for lo in range(0, len(data), CHUNK):
-            for keys in self.keys:
-                place, at = keys.find(found[lo:lo + CHUNK])
+            near, found = codes[lo:lo + CHUNK + LONGEST], []
+            for walk in range(WALKS if self.lengths else 0):
+                found += [self.walks[walk, length].find(keys[:CHUNK]) for length, keys in walk_keys(near, walk, self.lengths)]
+            if self.phrases:
+                window = windows(near)[:CHUNK]
+                found += [known.find((window & mask) * _ODD) for mask, known in self.phrases.items()]
+            for place, at in found:
                 i = self.owner[at]
                 piece = self.first[i] + np.clip((self.offset[at] - (PIECE - SPAN - STEP) // 2) // STEP, 0, self.pieces[i] - 1)
                 # The places where a piece may begin, in steps of eight bytes.
-                hits.append(np.unique(piece << 40 | (place + lo - self.offset[at] + self.begin[piece] + (1 << 32)) >> 3))
-        hits = np.unique(np.concatenate(hits)) if hits else np.zeros(0, np.int64)
+                hits.append(distinct(piece << 40 | (place + lo - self.offset[at] + self.begin[piece] + (1 << 32)) >> 3))
+        hits = distinct(np.concatenate(hits)) if hits else np.zeros(0, np.int64)
         piece, start = hits >> 40, ((hits & ((1 << 40) - 1)) << 3) - (1 << 32)
         i = np.searchsorted(self.first, piece, "right") - 1
         near = self.exact[i] | (self._distances(data, piece, start, self.allowed[piece] // 2) <= self.allowed[piece])

@@ -390,3 +390,22 @@ def test_repeated_copies_of_stored_documents_are_told_apart(spark, base):
     docs = spark.read.parquet(f"{base}/documents.parquet")
     twice = docs.withColumn("again", F.explode(F.array(F.lit(1), F.lit(2)))).drop("again")
     assert pipeline._numbered(spark, twice).select("row").distinct().count() == 2 * docs.count()
+
+
+@pytest.mark.parametrize("length", [13, 16, 20, 30, 50, 81, 140])
+def test_items_of_any_length_are_found_with_replaced_inserted_and_lost_characters(length):
+    import pyarrow as pa
+    rng = random.Random(length)
+    letters = "etaoinshrdlucmfwypvbgkjqxz"
+    items = ["".join(rng.choices(letters + "   ", k=length - 2)).strip().replace("  ", " e") + "en" for _ in range(120)]
+    search, texts = benchmark_overlap.Items(items, 0.2), []
+    for item in items:
+        signs = list(item)
+        for place in sorted(rng.sample(range(len(item)), int(0.2 * len(item))), reverse=True):
+            change = rng.randrange(3)
+            signs[place:place + (change < 2)] = [] if change == 0 else [rng.choice(letters)]
+        texts.append("some words before " + "".join(signs) + " and after")
+    found = set()
+    for first, _, data, offsets in benchmark_overlap.text_blocks(pa.array(texts)):
+        found |= {(first + r, i) for r, i in search.search(*benchmark_overlap.plain_text(data, offsets))}
+    assert sum((i, i) in found for i in range(len(items))) >= 0.9 * len(items)
