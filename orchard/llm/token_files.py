@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -217,6 +218,27 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     row each, ordered by text. An empty table gives files without blocks. Strings of
     control tokens inside a text become those tokens, as the tokenizer has it.
     """
+    with _small_batches(docs.sparkSession):
+        _write(docs, folder, tokenizer, end_id, text_per_task)
+
+
+#: Documents that pass between Spark and Python together.
+ROWS_PER_BATCH = 1000
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Pass fewer rows at a time, so that batches of long texts stay small."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(ROWS_PER_BATCH, int(before) if int(before) > 0 else ROWS_PER_BATCH)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, text_per_task: int) -> None:
     spark = docs.sparkSession
     scratch = run_folder(spark, "tokens")
     kind = docs.schema["doc_id"].dataType.simpleString()
