@@ -21,9 +21,12 @@ def season_scores(seasons: DataFrame) -> DataFrame:
         # One row per season: small, but left to run-time planning.
         return df.join(df.groupBy("season").agg(*measures), "season")
 
-    p = with_season(p, F.avg("fg_pct").alias("_fg"), F.avg("ft_pct").alias("_ft"))
-    p = (p.withColumn("fg", (F.col("fg_pct") - F.col("_fg")) * F.col("fga"))
-         .withColumn("ft", (F.col("ft_pct") - F.col("_ft")) * F.col("fta")))
+    def shooting(rate: str, attempts: str):
+        # A rate that all players share lies at its mean, whatever rounding says.
+        return F.when(F.col(f"lo_{rate}") == F.col(f"hi_{rate}"), 0.0).otherwise(F.col(rate) - F.col(f"mean_{rate}")) * F.col(attempts)
+
+    p = with_season(p, *[f(r).alias(f"{n}_{r}") for r in ("fg_pct", "ft_pct") for n, f in (("mean", F.avg), ("lo", F.min), ("hi", F.max))])
+    p = p.withColumn("fg", shooting("fg_pct", "fga")).withColumn("ft", shooting("ft_pct", "fta"))
     p = with_season(p, *[f(s).alias(f"{n}_{s}") for s in STATISTICS for n, f in
                          (("mean", F.avg), ("dev", F.stddev_pop), ("lo", F.min), ("hi", F.max))])
     p = p.withColumns({f"z_{s}": F.when(F.col(f"lo_{s}") == F.col(f"hi_{s}"), 0.0).otherwise(

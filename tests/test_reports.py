@@ -93,3 +93,18 @@ def test_payment_curve_is_the_best_rising_one(spark, base):
 def test_survival_model_agrees_with_its_counts(spark, base):
     rows = models.first_purchase_survival(spark, base).toPandas()
     assert (rows.buyers <= rows.shoppers).all() and rows.buyers.sum() > 0 and (rows.days_60 > rows.days_30).all()
+
+
+def test_a_rate_that_all_players_share_scores_zero(spark):
+    columns = ["fga", "fg_pct", "fta", "ft_pct", *players.STATISTICS[2:]]
+    rows = [(i, 2020, 25, *[0.1 if c.endswith("pct") else float(i * 7 % 5) for c in columns]) for i in range(1, 4)]
+    seasons = spark.createDataFrame(rows, "player_id long, season int, age int, " + ", ".join(f"{c} double" for c in columns))
+    assert {(r.z_fg, r.z_ft) for r in players.season_scores(seasons).collect()} == {(0.0, 0.0)}
+
+
+def test_orders_without_lines_or_fields_load_from_json(spark, base, tmp_path):
+    orders = spark.read.parquet(f"{base}/orders.parquet").limit(5).withColumn("o_orderstatus", F.lit(None).cast("string"))
+    orders.write.parquet(f"{tmp_path}/orders.parquet")
+    spark.read.parquet(f"{base}/lineitem.parquet").limit(0).write.parquet(f"{tmp_path}/lineitem.parquet")
+    rows = sales.orders_json_exchange(spark, str(tmp_path)).collect()
+    assert len(rows) == 5 and {tuple(r)[3:] + (r.status,) for r in rows} == {(0, None, None, None)} and all(r.ordered_at for r in rows)
