@@ -223,7 +223,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
 
 #: Documents that pass between Spark and Python together.
-ROWS_PER_BATCH = 1000
+ROWS_PER_BATCH = 4000
 
 
 @contextmanager
