@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orchard.operators.sequences import running_max
+
 
 def range_lookup(df: DataFrame, value: Column | str, ranges: DataFrame, start: str, end: str,
                  keep: Sequence[str], bucket_bits: int = 16, broadcast: bool = True) -> DataFrame:
@@ -46,3 +48,20 @@ def ceiling_lookup(df: DataFrame, value: str, bounds: DataFrame, bound: str, lab
     ranges = bounds.select(F.coalesce(F.lag(bound).over(w) + 1, F.lit(-(1 << 62))).alias("_s"),
                            F.col(bound).alias("_e"), label)
     return range_lookup(df, value, ranges, "_s", "_e", [label], bucket_bits=62)
+
+
+def latest_before(df: DataFrame, history: DataFrame, key: str, order: str, keep: Sequence[str], slice_col: Column) -> DataFrame:
+    """Left-join each row of `df` to the last row of `history` with the same `key`
+    and a strictly lower `order`.
+
+    Adds the `history` columns `order` and `keep` as the struct `latest`, NULL
+    where nothing came before. Rows of both tables are laid out in one sequence per key,
+    cut by `slice_col` (a coarse sub-key of `order`), so a key's rows are read
+    once, in pieces, and never multiplied by its history."""
+    state = F.struct(order, *keep)
+    known = history.where(F.col(key).isNotNull()).select(key, order, F.lit(1).alias("_side"), state.alias("_state"))
+    asked = df.select(key, order, F.lit(0).alias("_side"), F.struct(*df.columns).alias("_row"))
+    both = asked.unionByName(known, allowMissingColumns=True)
+    # A row comes before the history of its own moment.
+    found = running_max(both, [key], [order, "_side"], F.col("_state"), slice_col, out="latest")
+    return found.where(F.col("_side") == 0).select("_row.*", "latest")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators.sequences import consecutive_runs, moving_average_sliced
@@ -441,3 +441,39 @@ SELECT resid, t AS reading_time, psi,
 FROM (SELECT DISTINCT resid, strptime(date || ' ' || time, '%-m/%-d/%y %-H:%M') AS t, psi,
              hz, disp, flo, sedppm, chlppm, date, time FROM sensor_readings)
 """
+
+
+def _median(values: Column) -> Column:
+    """Median of a sorted array."""
+    n = F.size(values)
+    return (F.get(values, ((n - 1) / 2).cast("int")) + F.get(values, (n / 2).cast("int"))) / 2
+
+
+def sensor_spikes(spark: SparkSession, base: str, minutes: int = 60, k: float = 3.0) -> DataFrame:
+    """Pressures more than k robust deviations from the median of the device's
+    last `minutes`, the reading and others of its minute included.
+
+    The deviation is 1.4826 times the median distance to that median, which
+    equals the standard deviation for normal readings. Readings without a valid
+    time are left out. A device is cut into days; the last readings of a day also
+    go to the next one, where they only serve as history."""
+    time, back = F.col("reading_time"), F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    readings = (_readings(spark, base).where(F.col("psi").isNotNull()).distinct()
+                .select("resid", reading_time().alias("reading_time"), "psi").where(time.isNotNull())
+                .withColumn("day", F.explode(F.array_distinct(F.array(F.to_date(time), F.to_date(time + back))))))
+    recent = (Window.partitionBy("resid", "day").orderBy(F.unix_seconds(time))
+              .rangeBetween(-60 * int(minutes), Window.currentRow))
+    judged = (readings.withColumn("near", F.array_sort(F.collect_list("psi").over(recent)))
+              .where(F.col("day") == F.to_date(time)).withColumn("level", _median(F.col("near")))
+              .withColumn("spread", _median(F.array_sort(F.transform("near", lambda x: F.abs(x - F.col("level")))))))
+    return (judged.where(F.abs(F.col("psi") - F.col("level")) > F.col("spread") * (k * 1.4826))
+            .select("resid", "reading_time", "psi", "level", "spread"))
+
+
+SENSOR_SPIKES_SQL = """
+WITH r AS (SELECT resid, strptime(date || ' ' || time, '%-m/%-d/%y %-H:%M') AS reading_time, psi
+           FROM (SELECT DISTINCT * FROM sensor_readings WHERE psi IS NOT NULL)),
+m AS (SELECT *, median(psi) OVER w AS level, mad(psi) OVER w AS spread FROM r
+      WINDOW w AS (PARTITION BY resid ORDER BY reading_time RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND CURRENT ROW))
+SELECT * FROM m WHERE abs(psi - level) > CAST(3 * 1.4826 AS DOUBLE) * spread
+"""
