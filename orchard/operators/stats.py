@@ -4,8 +4,9 @@
 range-partitioned global sort, so no group, however large, is sorted by a
 single task: each task sorts only its slice of the value range, and per-slice
 counts (one small row per slice and group) give every slice its offset.
-Quantiles, interquartile fences and Kolmogorov–Smirnov statistics are then
-plain filters and aggregates over the ranked rows.
+`value_positions` does the same for distinct values and their counts, so that a
+value shared by most rows costs no more than any other. Quantiles, interquartile
+fences and Kolmogorov–Smirnov statistics are plain aggregates over it.
 """
 
 import math
@@ -40,27 +41,34 @@ def exact_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
             .select(*group, value, (F.col("_off") + F.col("_local")).alias("rank"), "n"))
 
 
+def value_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values with the rows that hold them (`held`), the
+    rows with smaller values (`before`) and the group's rows (`n`). Values are
+    counted before they are sorted, so a value that most rows share is one row
+    here. NULL values are left out."""
+    group = list(group)
+    held = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("held"))
+    placed = cumulative_before(held, group, value, "held", "before")
+    return placed.join(placed.groupBy(*group).agg(F.sum("held").alias("n")), group)
+
+
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """Quantiles by linear interpolation between the order statistics at
     position p × (n − 1) (0-based), one column per entry of `probs`."""
     group = list(group)
-    ranked = exact_ranks(df, group, value)
-    wanted = []
-    for name, p in probs.items():
-        pos = (F.col("n") - 1) * float(p)
-        wanted.append(F.struct(F.lit(name).alias("q"), (F.floor(pos) + 1).alias("lo"),
-                               (F.ceil(pos) + 1).alias("hi"), (pos - F.floor(pos)).alias("frac")))
-    # Only the few ranks a quantile needs survive the filter.
-    needs = (ranked.select(*group, "n").distinct()
-             .select(*group, F.explode(F.array(*wanted)).alias("w"))
-             .select(*group, "w.*"))
-    lo = ranked.select(*group, F.col("rank").alias("lo"), F.col(value).alias("v_lo"))
-    hi = ranked.select(*group, F.col("rank").alias("hi"), F.col(value).alias("v_hi"))
-    picked = (needs.join(lo, [*group, "lo"]).join(hi, [*group, "hi"])
-              .select(*group, "q", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
-                      .alias("qv")))
-    return picked.groupBy(*group).pivot("q", list(probs)).agg(F.first("qv"))
+
+    def held_at(position):
+        inside = (F.col("before") <= position) & (position < F.col("before") + F.col("held"))
+        return F.max(F.when(inside, F.col(value)))
+
+    ends, quantiles = [], []
+    for i, (name, p) in enumerate(probs.items()):
+        at = (F.col("n") - 1) * float(p)
+        ends += [held_at(F.floor(at)).alias(f"_lo{i}"), held_at(F.ceil(at)).alias(f"_hi{i}")]
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        quantiles.append((lo + (hi - lo) * (at - F.floor(at))).alias(name))
+    return value_positions(df, group, value).groupBy(*group, "n").agg(*ends).select(*group, *quantiles)
 
 
 def normal_cdf(x, mean, sd):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators.sequences import consecutive_runs, moving_average_sliced
-from orchard.operators.stats import average_ranks, exact_quantiles, exact_ranks, ks_p_value, normal_cdf
+from orchard.operators.stats import average_ranks, exact_quantiles, ks_p_value, normal_cdf, value_positions
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
 from orchard.streaming.runner import run_available
@@ -268,10 +268,10 @@ def sensor_ks_test(spark: SparkSession, base: str) -> DataFrame:
     normal law with the measure's own mean and sample deviation."""
     values = _long(_readings(spark, base))
     moments = values.groupBy("measure").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
-    ranked = exact_ranks(values, ["measure"], "value").join(F.broadcast(moments), "measure")
+    placed = value_positions(values, ["measure"], "value").join(F.broadcast(moments), "measure")
     cdf = normal_cdf(F.col("value"), F.col("mean"), F.col("sd"))
-    gaps = ranked.select("measure", "n", "mean", "sd", F.greatest(
-        F.col("rank") / F.col("n") - cdf, cdf - (F.col("rank") - 1) / F.col("n")).alias("d"))
+    gaps = placed.select("measure", "n", "mean", "sd", F.greatest(
+        (F.col("before") + F.col("held")) / F.col("n") - cdf, cdf - F.col("before") / F.col("n")).alias("d"))
     stat = gaps.groupBy("measure", "n", "mean", "sd").agg(F.max("d").alias("statistic"))
     return stat.select("measure", "n", "mean", "sd", "statistic",
                        ks_p_value(F.col("statistic"), F.col("n")).alias("p_value"))
@@ -449,6 +449,14 @@ def _median(values: Column) -> Column:
     return (F.get(values, ((n - 1) / 2).cast("int")) + F.get(values, (n / 2).cast("int"))) / 2
 
 
+def _centre(values: Column) -> Column:
+    """Median of a sorted array and median distance to it, as `level` and `spread`."""
+    # Each transform of a one-element array works out its element once.
+    once = lambda value, use: F.get(F.transform(F.array(value), use), 0)
+    return once(_median(values), lambda level: F.struct(level.alias("level"), once(
+        F.sort_array(F.transform(values, lambda x: F.abs(x - level))), _median).alias("spread")))
+
+
 def sensor_spikes(spark: SparkSession, base: str, minutes: int = 60, k: float = 3.0) -> DataFrame:
     """Pressures more than k robust deviations from the median of the device's
     last `minutes`, the reading and others of its minute included.
@@ -463,11 +471,9 @@ def sensor_spikes(spark: SparkSession, base: str, minutes: int = 60, k: float =
                 .withColumn("day", F.explode(F.array_distinct(F.array(F.to_date(time), F.to_date(time + back))))))
     recent = (Window.partitionBy("resid", "day").orderBy(F.unix_seconds(time))
               .rangeBetween(-60 * int(minutes), Window.currentRow))
-    judged = (readings.withColumn("near", F.array_sort(F.collect_list("psi").over(recent)))
-              .where(F.col("day") == F.to_date(time)).withColumn("level", _median(F.col("near")))
-              .withColumn("spread", _median(F.array_sort(F.transform("near", lambda x: F.abs(x - F.col("level")))))))
-    return (judged.where(F.abs(F.col("psi") - F.col("level")) > F.col("spread") * (k * 1.4826))
-            .select("resid", "reading_time", "psi", "level", "spread"))
+    judged = (readings.withColumn("near", F.collect_list("psi").over(recent)).where(F.col("day") == F.to_date(time))
+              .select("resid", "reading_time", "psi", F.inline(F.transform(F.array(F.sort_array("near")), _centre))))
+    return judged.where(F.abs(F.col("psi") - F.col("level")) > F.col("spread") * (k * 1.4826))
 
 
 SENSOR_SPIKES_SQL = """

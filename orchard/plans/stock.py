@@ -17,20 +17,20 @@ PIECE = 1_000_000
 
 
 def read_stock_events(events: DataFrame, folder: str) -> DataFrame:
-    """Parse the JSON column `value` and write typed changes to `folder`/changes
-    and events that can't be placed, with the reason, to `folder`/rejects;
-    returns the changes."""
-    parsed = events.select("value", F.from_json("value", STOCK_EVENT).alias("e")).select("value", "e.*", "e.row.*")
+    """Parse the JSON column `value` in one pass: typed changes go to
+    `folder`/kind=changes, events that can't be placed go with the reason to
+    `folder`/kind=rejects. Returns the changes."""
+    parsed = events.select("value", F.inline(F.array(F.from_json("value", STOCK_EVENT)))).select("*", "row.*")
     reason = (F.when(F.col("row").isNull(), "no_stock_row").when(F.col("seq").isNull(), "no_seq")
               .when(F.col("warehouse_id").isNull(), "no_warehouse_id").when(F.col("product_id").isNull(), "no_product_id"))
-    parsed = parsed.withColumn("reason", reason)
-    parsed.where(F.col("reason").isNotNull()).select("value", "reason").write.parquet(f"{folder}/rejects")
     left = F.col("qty") - F.coalesce("reserved", F.lit(0))
     out = (F.coalesce(F.upper(F.trim("op_type")), F.lit("")) != "DELETE") & F.coalesce(left <= 0, F.lit(False))
-    (parsed.where(F.col("reason").isNull())
-     .select("warehouse_id", "product_id", "seq", F.col("change_ts").try_cast("timestamp").alias("change_ts"), out.alias("out"))
-     .write.parquet(f"{folder}/changes"))
-    return events.sparkSession.read.parquet(f"{folder}/changes")
+    typed = parsed.select("warehouse_id", "product_id", "seq", F.col("change_ts").try_cast("timestamp").alias("change_ts"),
+                          out.alias("out"), reason.alias("reason"), F.when(reason.isNotNull(), F.col("value")).alias("value"))
+    (typed.withColumn("kind", F.when(F.col("reason").isNull(), "changes").otherwise("rejects"))
+     .write.partitionBy("kind").parquet(folder))
+    stored = events.sparkSession.read.schema(typed.schema.add("kind", "string")).parquet(folder)
+    return stored.where(F.col("kind") == "changes").drop("kind", "reason", "value")
 
 
 def stock_outages(events: DataFrame, folder: str) -> DataFrame:
