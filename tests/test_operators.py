@@ -165,3 +165,14 @@ def test_heavy_user_is_spread_over_groups(spark):
     got = similarity.item_pair_stats(heavy, pairs_per_task=50_000)
     assert got.count() == 2000 * 1999
     assert got.where("shared <> 1 or dot <> 4 or sq_i <> 4").count() == 0
+
+
+def test_top_products_copies_entries_a_bounded_number_of_times(spark):
+    ratings = spark.range(60_000).select(F.col("id").alias("row"), (F.col("id") % 50).alias("mid"), F.lit(1.0).alias("value"))
+    left, right = similarity._block_pairs(ratings, ratings.withColumnRenamed("row", "col"), 4_000_000)
+    assert left.count() + right.count() <= 4 * 60_000
+    # Scores far above the rest and ties at the end are found among many columns.
+    scores = np.tile(np.arange(5000) % 100 / 100.0, (3, 1))
+    scores[1, 4321], scores[2, :] = 7.0, np.nan
+    rows, cols = similarity.top_k_rows(scores, np.arange(5000), 3, positive_only=True)
+    assert list(zip(rows, cols)) == [(0, 99), (0, 199), (0, 299), (1, 4321), (1, 99), (1, 199)]
