@@ -108,3 +108,10 @@ def test_orders_without_lines_or_fields_load_from_json(spark, base, tmp_path):
     spark.read.parquet(f"{base}/lineitem.parquet").limit(0).write.parquet(f"{tmp_path}/lineitem.parquet")
     rows = sales.orders_json_exchange(spark, str(tmp_path)).collect()
     assert len(rows) == 5 and {tuple(r)[3:] + (r.status,) for r in rows} == {(0, None, None, None)} and all(r.ordered_at for r in rows)
+
+
+def test_order_documents_are_compressed(spark, base, tmp_path):
+    rows = sales.orders_json_exchange(spark, base, f"{tmp_path}/documents")
+    files = [f.name for f in (tmp_path / "documents").iterdir() if f.name.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    assert rows.count() == spark.read.parquet(f"{base}/orders.parquet").count()
