@@ -67,17 +67,19 @@ def _projection(split: int, level: int) -> Column:
 
 
 def _bucket_pairs(vectors: DataFrame, n: int, k: int) -> DataFrame:
-    """(key, other, distance) for the closest vectors of each bucket."""
+    """(key, other, distance) for the closest vectors of each bucket. Cells are
+    worked out from keys and projections alone; vectors join them once at the end."""
     cells = None
     for split in range(SPLITS):
-        placed, largest, level = vectors.withColumn("cell", F.lit(split).cast("long")), n, 0
+        placed, largest, level = vectors.select("key", F.lit(split).cast("long").alias("cell")), n, 0
         while largest > CELL:
-            ranked = rank_within_groups(placed.withColumn("_along", _projection(split, level)), ["cell"],
+            along = vectors.select("key", _projection(split, level).alias("_along"))
+            ranked = rank_within_groups(placed.join(along, "key"), ["cell"],
                                         [F.col("_along"), F.col("key")])
             sizes = ranked.groupBy("cell").agg(F.count("*").alias("_size"))
             placed = (ranked.join(sizes, "cell").withColumn(
                 "cell", (F.col("cell") * PARTS + F.floor((F.col("rank") - 1) * PARTS / F.col("_size")) + SPLITS).cast("long"))
-                .select("key", "vector", "cell"))
+                .select("key", "cell"))
             largest, level = -(-largest // PARTS), level + 1
         placed = placed.withColumn("split", F.lit(split))
         cells = placed if cells is None else cells.unionByName(placed)
@@ -85,7 +87,7 @@ def _bucket_pairs(vectors: DataFrame, n: int, k: int) -> DataFrame:
     def search(cell: pa.Table) -> pa.Table:
         return _closest(cell.combine_chunks(), k)
 
-    return cells.groupBy("split", "cell").applyInArrow(search, "key string, other string, distance double")
+    return cells.join(vectors, "key").groupBy("split", "cell").applyInArrow(search, "key string, other string, distance double")
 
 
 def _closest(cell: pa.Table, k: int) -> pa.Table:

@@ -173,3 +173,13 @@ def test_archived_records_come_back_unchanged_and_by_range(spark, tmp_path):
     assert read_archive(spark, str(tmp_path / "archive")).count() == 100
     files = ArchiveReader({"path": str(tmp_path / "archive"), "first": "15", "last": "29"}).partitions()
     assert files and all("first=10/" in f.value or "first=20/" in f.value for f in files)
+
+
+def test_cells_are_ranked_without_vectors(spark, monkeypatch):
+    ranked, rank = [], neighbours.rank_within_groups
+    monkeypatch.setattr(neighbours, "rank_within_groups", lambda df, *a: ranked.append(df.columns) or rank(df, *a))
+    monkeypatch.setattr(neighbours, "CELL", 40)
+    monkeypatch.setattr(neighbours, "SPLITS", 1)
+    points = spark.range(60).selectExpr("id AS p", "'x' AS axis", "double(id + 1) AS v")
+    assert neighbours.nearest_neighbours(points, 1, "p", "axis", "v").count() == 60
+    assert ranked and all("vector" not in columns for columns in ranked)
