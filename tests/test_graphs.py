@@ -126,3 +126,17 @@ def test_segments_and_popularity(spark, base):
     pop = graphs.page_popularity_stream(spark, base).collect()
     assert [r.rank for r in pop] == list(range(1, 11))
     assert all(a.popularity >= b.popularity for a, b in zip(pop, pop[1:]))
+
+
+@pytest.mark.parametrize("edges_per_task", [50, 10 ** 6])
+def test_triangles_are_closed_within_tasks(spark, edges_per_task):
+    rng = np.random.default_rng(3)
+    adjacent = np.triu(rng.random((40, 40)) < 0.3, 1)
+    edges = spark.createDataFrame([(10 ** 10 + int(a), 10 ** 10 + int(b)) for a, b in zip(*np.nonzero(adjacent))], "src long, dst long")
+    got = G.triangle_count(spark.range(10 ** 10, 10 ** 10 + 41), edges, edges_per_task)
+    both = (adjacent | adjacent.T).astype(int)
+    want = {10 ** 10 + i: (int(d), int(t)) for i, (d, t) in enumerate(zip(both.sum(axis=1), np.diag(both @ both @ both) // 2))}
+    assert {r.id: (r.degree, r.triangles) for r in got.collect()} == want | {10 ** 10 + 40: (0, 0)}
+    # No join makes a row for each pair of neighbours.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan and "(p#" not in "".join(x for x in plan.splitlines() if "Join" in x)
