@@ -103,6 +103,9 @@ def decode_ids(stream: bytes, marks: Sequence[tuple[int, int, bytes]], count: in
     return np.concatenate(out) if out else np.zeros(0, np.uint32)
 
 
+#: Bytes of text, and texts for the library, that are worked on together.
+TEXT_AT_ONCE, ENCODED_AT_ONCE = 1 << 19, 200
+
 _BYTES = np.arange(256)
 _PLAIN = np.array([b < 128 and chr(b).isalnum() for b in _BYTES])
 _MARK = (_BYTES > 32) & (_BYTES < 127) & ~_PLAIN
@@ -133,7 +136,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(first row, end row, ids, ids per row) for blocks of the texts."""
-        for first, end, data, offsets in text_blocks(texts, 1 << 20):
+        for first, end, data, offsets in text_blocks(texts, TEXT_AT_ONCE):
             inside = ~WHITE_SPACE[data]
             begin, last = inside.copy(), inside.copy()
             after = _PLAIN[data[:-1]]
@@ -154,7 +157,7 @@ class WordTokenizer:
             distinct, which = np.unique(h, return_inverse=True)
             at = np.empty(len(distinct), np.int64)
             at[which] = np.arange(len(h))  # any place where the word stands
-            new = at[~np.isin(distinct, self.known, assume_unique=True)]
+            new = at[~self._knows(distinct)]
             if len(new):
                 raw = data.tobytes()
                 self._learn(h[new], [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
@@ -176,16 +179,27 @@ class WordTokenizer:
                     yield at, end
                 at = raw.find(token, at + 1)
 
+    def _knows(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.known):
+            return np.zeros(len(hashes), bool)
+        return self.known[np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)] == hashes
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text. The library's own results take many times the
+        room of the ids, so only some are held at once."""
+        for i in range(0, len(texts), ENCODED_AT_ONCE):
+            for e in self.tokenizer.encode_batch(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False):
+                yield np.array(e.ids, np.uint32)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add new words; their hashes come in order."""
         size, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         letters = np.array([w.isalpha() for w in words])
         plain, alone = np.flatnonzero(letters), [np.flatnonzero(~letters)]
         parts, at = [self.ids], len(self.ids)
         # Plain words are encoded many at a time; the tokens that close a word part them again.
-        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        for group, e in zip(groups, self.tokenizer.encode_batch(
-                [" ".join([words[i] for i in group.tolist()]) for group in groups], add_special_tokens=False)):
-            ids = np.array(e.ids, np.uint32)
+        groups = [plain[i:i + 50] for i in range(0, len(plain), 50)]
+        for group, ids in zip(groups, self._encode([" ".join([words[i] for i in group.tolist()]) for group in groups])):
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) != len(group):
                 alone.append(group)
@@ -195,16 +209,14 @@ class WordTokenizer:
             parts.append(ids)
             at += len(ids)
         rest = np.concatenate(alone).tolist()
-        for i, e in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
-            size[i], start[i] = len(e.ids), at
-            parts.append(np.array(e.ids, np.uint32))
-            at += len(e.ids)
+        for i, ids in zip(rest, self._encode([words[i] for i in rest])):
+            size[i], start[i] = len(ids), at
+            parts.append(ids)
+            at += len(ids)
         self.ids = np.concatenate(parts)
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
-        self.known = known[order]
-        self.start = np.concatenate([self.start, start])[order]
-        self.size = np.concatenate([self.size, size])[order]
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.start, self.size = np.insert(self.start, place, start), np.insert(self.size, place, size)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
