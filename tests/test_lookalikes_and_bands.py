@@ -53,6 +53,17 @@ def test_neighbours_are_near_and_exactly_measured(spark, monkeypatch):
     assert twins == [(1, 7), (2, 400), (3, 401)]
 
 
+def test_vectors_are_sent_to_few_tasks_in_cells_of_full_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 100)
+    monkeypatch.setattr(neighbours, "_closest", lambda cell, k: cell.select(["key"]).append_column(
+        "other", cell["cell"]).append_column("distance", cell["split"].cast("double")))
+    keys = spark.range(1700).select(F.col("id").alias("key"))
+    vectors = keys.select("key", F.array(F.lit(1), F.lit(2)).alias("axes"),
+                          F.array(F.rand(1), F.rand(2)).alias("values"))
+    sizes = neighbours._bucket_pairs(keys, vectors, 1700, 2).groupBy("distance", "other").count().collect()
+    assert sum(r["count"] for r in sizes) <= 6 * 1700 and min(r["count"] for r in sizes) >= 40
+
+
 def test_few_points_have_all_others_as_neighbours(spark):
     entries = spark.createDataFrame([(1, "a", 3), (2, "a", 3), (3, "b", 4)], "who long, tag string, n long")
     got = {(r.who, r["rank"], r.neighbour, r.distance) for r in neighbours.nearest_neighbours(entries, 5, "who", "tag", "n").collect()}
